@@ -9,7 +9,7 @@ from cinedine.functions.expressions import (
     exact_age,
     distinct_by,
 )
-from cinedine.functions.ordering import assign_consecutive_ids, rank_within, max_before
+from cinedine.functions.ordering import assign_consecutive_ids, max_before, rank_within, running_total
 
 __all__ = [
     "as_exact",
@@ -22,4 +22,5 @@ __all__ = [
     "assign_consecutive_ids",
     "rank_within",
     "max_before",
+    "running_total",
 ]

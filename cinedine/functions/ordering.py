@@ -27,31 +27,35 @@ def _with_range(df: DataFrame, lead: str, width: int) -> DataFrame:
     return df.withColumn(_RANGE, F.call_function("div", F.col(lead), F.lit(width)))
 
 
-def rank_within(
+def running_total(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[str],
+    value: str,
     out: str,
+    inclusive: bool = True,
     width: int = DEFAULT_RANGE_WIDTH,
 ) -> DataFrame:
-    """Add ``out`` = 1, 2, 3 ... in ``order_by`` order inside each ``partition_by`` group.
+    """Add ``out`` = running sum of ``value`` in ``order_by`` order inside each group.
 
-    Equivalent to ``row_number().over(partitionBy(*partition_by).orderBy(*order_by))``
-    when ``order_by`` is unique inside a group, but a group that holds a large
-    share of the rows is still numbered by many tasks.  The leading order
-    column must be integral.
+    ``inclusive`` counts the row itself; otherwise only the rows before it.
+    Nulls in ``value`` add nothing.  The leading order column must be integral.
     """
     parts = list(partition_by)
     lead = order_by[0]
     ranged = _with_range(df, lead, width)
-    inner = Window.partitionBy(*parts, _RANGE).orderBy(*order_by)
-    numbered = ranged.withColumn(_RANK_IN_RANGE, F.row_number().over(inner))
-
-    counts = ranged.groupBy(*parts, _RANGE).agg(F.count(F.lit(1)).alias("__n"))
+    end = Window.currentRow if inclusive else -1
+    inner = Window.partitionBy(*parts, _RANGE).orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, end
+    )
+    numbered = ranged.withColumn(
+        _RANK_IN_RANGE, F.coalesce(F.sum(value).over(inner), F.lit(0))
+    )
+    sums = ranged.groupBy(*parts, _RANGE).agg(F.coalesce(F.sum(value), F.lit(0)).alias("__n"))
     earlier = Window.partitionBy(*parts).orderBy(_RANGE).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.select(
+    offsets = sums.select(
         *parts, _RANGE, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias(_BEFORE)
     )
     keys = [*parts, _RANGE]
@@ -59,11 +63,29 @@ def rank_within(
     cond = F.lit(True)
     for i, k in enumerate(keys):
         cond = cond & numbered[k].eqNullSafe(renamed[f"__o{i}"])
-    joined = numbered.join(renamed, on=cond, how="inner").select(
+    return numbered.join(renamed, on=cond, how="inner").select(
         *[numbered[c] for c in numbered.columns if c not in (_RANGE, _RANK_IN_RANGE)],
-        (renamed[_BEFORE] + numbered[_RANK_IN_RANGE]).cast("long").alias(out),
+        (renamed[_BEFORE] + numbered[_RANK_IN_RANGE]).alias(out),
     )
-    return joined
+
+
+def rank_within(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    out: str,
+    width: int = DEFAULT_RANGE_WIDTH,
+) -> DataFrame:
+    """Add ``out`` = 1, 2, 3 ... in ``order_by`` order inside each ``partition_by`` group.
+
+    Equivalent to ``row_number().over(partitionBy(*partition_by).orderBy(*order_by))``
+    when ``order_by`` is unique inside a group, but a group that holds a large
+    share of the rows is still numbered by many tasks.  The leading order
+    column must be integral.
+    """
+    ones = df.withColumn("__one", F.lit(1).cast("long"))
+    ranked = running_total(ones, partition_by, order_by, "__one", out, True, width)
+    return ranked.withColumn(out, F.col(out).cast("long")).drop("__one")
 
 
 def assign_consecutive_ids(

@@ -1,0 +1,60 @@
+"""Stock allocation kernel for one menu, run by ``applyInPandas``.
+
+The module is pickled by value, so Python workers need only numpy and pandas,
+not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+ALLOCATION_SCHEMA = "menu_id long, seq long, status string"
+
+
+def allocate_menu(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Serve one menu's candidate baskets in call order against its stock.
+
+    Rows are (seq, food) demands of the baskets; a basket is refused as soon
+    as one listed food lacks stock, and only invoiced baskets take stock.
+    """
+    pdf = pdf.sort_values(["seq", "food_id"], kind="stable")
+    seqs = pdf["seq"].to_numpy()
+    foods = pdf["food_id"].to_numpy()
+    demand = pdf["demand"].to_numpy(dtype="int64")
+    listed = pdf["listed"].to_numpy(dtype=bool)
+    priced = pdf["priced"].to_numpy(dtype=bool)
+    stock = pdf["stock"].to_numpy(dtype="float64")
+    no_stock = np.isnan(stock)
+    remaining: dict[int, int] = {}
+    for f, s, is_listed, missing in zip(foods, stock, listed, no_stock):
+        if is_listed and not missing:
+            remaining.setdefault(int(f), int(s))
+    starts = np.flatnonzero(np.r_[True, seqs[1:] != seqs[:-1]])
+    ends = np.r_[starts[1:], len(seqs)]
+    statuses = []
+    for a, b in zip(starts, ends):
+        short = any(
+            listed[i] and (no_stock[i] or remaining[int(foods[i])] < demand[i]) for i in range(a, b)
+        )
+        if short:
+            statuses.append("out_of_stock")
+        elif not priced[a:b].all():
+            statuses.append("no_price")
+        else:
+            statuses.append("invoiced")
+            for i in range(a, b):
+                remaining[int(foods[i])] -= int(demand[i])
+    return pd.DataFrame(
+        {
+            "menu_id": np.full(len(starts), pdf["menu_id"].iloc[0], dtype="int64"),
+            "seq": seqs[starts].astype("int64"),
+            "status": statuses,
+        }
+    )
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
