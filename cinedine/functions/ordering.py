@@ -40,18 +40,23 @@ def running_total(
 
     ``inclusive`` counts the row itself; otherwise only the rows before it.
     Nulls in ``value`` add nothing.  The leading order column must be integral.
+
+    The rows are shuffled once, by (group, range); the per-range totals are
+    read from the windowed rows, so both uses share that one shuffle.
     """
     parts = list(partition_by)
     lead = order_by[0]
     ranged = _with_range(df, lead, width)
     end = Window.currentRow if inclusive else -1
-    inner = Window.partitionBy(*parts, _RANGE).orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, end
-    )
+    window = Window.partitionBy(*parts, _RANGE)
     numbered = ranged.withColumn(
-        _RANK_IN_RANGE, F.coalesce(F.sum(value).over(inner), F.lit(0))
-    )
-    sums = ranged.groupBy(*parts, _RANGE).agg(F.coalesce(F.sum(value), F.lit(0)).alias("__n"))
+        _RANK_IN_RANGE,
+        F.coalesce(
+            F.sum(value).over(window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)),
+            F.lit(0),
+        ),
+    ).withColumn("__range_total", F.coalesce(F.sum(value).over(window), F.lit(0)))
+    sums = numbered.groupBy(*parts, _RANGE).agg(F.max("__range_total").alias("__n"))
     earlier = Window.partitionBy(*parts).orderBy(_RANGE).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -63,8 +68,9 @@ def running_total(
     cond = F.lit(True)
     for i, k in enumerate(keys):
         cond = cond & numbered[k].eqNullSafe(renamed[f"__o{i}"])
+    hidden = (_RANGE, _RANK_IN_RANGE, "__range_total")
     return numbered.join(renamed, on=cond, how="inner").select(
-        *[numbered[c] for c in numbered.columns if c not in (_RANGE, _RANK_IN_RANGE)],
+        *[numbered[c] for c in numbered.columns if c not in hidden],
         (renamed[_BEFORE] + numbered[_RANK_IN_RANGE]).alias(out),
     )
 
@@ -119,15 +125,20 @@ def max_before(
 
     Null for the first row.  The running maximum inside a range is a window on
     that range; the maximum of all earlier ranges comes from the small table
-    of per-range maxima.
+    of per-range maxima, read from the same shuffled rows.
     """
     ranged = _with_range(df, order_by, width)
-    inner = Window.partitionBy(_RANGE).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("__local", F.max(value).over(inner))
-    per_range = ranged.groupBy(_RANGE).agg(F.max(value).alias("__range_max"))
+    window = Window.partitionBy(_RANGE)
+    local = ranged.withColumn(
+        "__local",
+        F.max(value).over(window.orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)),
+    ).withColumn("__range_max", F.max(value).over(window))
+    per_range = local.groupBy(_RANGE).agg(F.max("__range_max").alias("__range_max"))
     earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_range.select(_RANGE, F.max("__range_max").over(earlier).alias("__prefix"))
-    joined = local.join(prefix, on=_RANGE, how="inner")
+    prefix = per_range.select(
+        F.col(_RANGE).alias("__r"), F.max("__range_max").over(earlier).alias("__prefix")
+    )
+    joined = local.join(prefix, local[_RANGE] == prefix["__r"], "inner")
     return joined.withColumn(out, F.greatest("__local", "__prefix")).drop(
-        _RANGE, "__local", "__prefix"
+        _RANGE, "__r", "__local", "__prefix", "__range_max"
     )
