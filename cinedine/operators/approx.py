@@ -1,8 +1,10 @@
 """Approximate statistics with bounded error.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the
-Greenwald-Khanna sketch (``percentile_approx``); both merge partial sketches,
-so their memory per group stays fixed however large the group.
+Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``), which
+keeps exact coupon lists while a group is small and switches to HLL registers
+as it grows; quantiles use the Greenwald-Khanna sketch (``percentile_approx``).
+Both merge partial sketches, so memory per group stays fixed however large
+the group.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 
 from cinedine.operators.stats import film_screenings
 
-# Relative standard deviation of the distinct-count sketches: 1 %, so a 5 %
-# error bound is five standard deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: 2**14 registers give a relative standard
+# error of about 0.8 %, so a 5 % error bound is six standard errors away.
+HLL_LG_K = 14
 # Rank accuracy of the quantile sketch: 1 / 10000 of the population.
 QUANTILE_ACCURACY = 10_000
 
@@ -36,24 +38,29 @@ def heavy_screened_films(screenings: DataFrame, min_share: float = 0.0075) -> Da
     )
 
 
-def approx_films_screened_per_day(screenings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-null values of ``column`` (an aggregate)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_films_screened_per_day(screenings: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct films per non-null screening date."""
     return (
         screenings.where(F.col("screening_date").isNotNull())
         .groupBy("screening_date")
-        .agg(F.approx_count_distinct("film_id", rsd).cast("double").alias("films_estimate"))
+        .agg(approx_distinct("film_id", lg_k).cast("double").alias("films_estimate"))
     )
 
 
 def approx_distinct_actors_per_genre(
-    genres: DataFrame, films: DataFrame, roles: DataFrame, rsd: float = DISTINCT_RSD
+    genres: DataFrame, films: DataFrame, roles: DataFrame, lg_k: int = HLL_LG_K
 ) -> DataFrame:
     """Estimated distinct actors per genre, over roles of catalogue films."""
     per_genre = (
         roles.select("actor_id", "film_id")
         .join(films.select("film_id", "genre_id"), "film_id", "inner")
         .groupBy("genre_id")
-        .agg(F.approx_count_distinct("actor_id", rsd).alias("estimate"))
+        .agg(approx_distinct("actor_id", lg_k).alias("estimate"))
     )
     return genres.select("genre_id").join(per_genre, "genre_id", "left").select(
         "genre_id", F.coalesce("estimate", F.lit(0)).cast("double").alias("actors_estimate")
