@@ -157,39 +157,46 @@ def similar_actors(
     if others not in ("pairwise", "complement"):
         raise ValueError("others must be 'pairwise' or 'complement'")
     in_cat = roles_in_catalogue(roles, films, "cost", "studio_id", "genre_id")
+    # One aggregation per actor carries every per-actor figure; the genre set
+    # of an actor is bounded by the number of distinct genres.
+    per_actor = in_cat.groupBy("actor_id").agg(
+        F.count_distinct("studio_id").alias("studios"),
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("own_films"),
+        F.coalesce(F.sum(as_exact("cost")), F.lit(0).cast("decimal(38,0)")).alias("own_sum"),
+        F.count("cost").cast("decimal(38,0)").alias("own_count"),
+        F.min("cost").alias("min_cost"),
+        F.collect_set("genre_id").alias("genres"),
+    )
     named = actors.where(F.col("actor_name") == F.lit(name)).select("actor_id")
     named_genres = (
-        in_cat.join(named, "actor_id", "left_semi")
-        .where(F.col("genre_id").isNotNull())
-        .select("genre_id")
-        .distinct()
-    )
-    sharing = in_cat.join(named_genres, "genre_id", "left_semi").select("actor_id").distinct()
-    few_studios = (
-        in_cat.groupBy("actor_id")
-        .agg(F.count_distinct("studio_id").alias("studios"))
-        .where(F.col("studios") < max_studios)
-        .select("actor_id")
+        per_actor.join(named, "actor_id", "left_semi")
+        .select(F.explode("genres").alias("genre_id"))
+        .agg(F.collect_set("genre_id").alias("named_genres"))
     )
-    cheap_avg = (
-        actor_other_film_averages(roles, films)
-        .where(F.col(others) < F.lit(max_avg))
-        .select("actor_id")
+    k, s, n = F.col("own_films"), F.col("own_sum"), F.col("own_count")
+    S, N = F.col("all_sum"), F.col("all_count")
+    other_avg = tdiv(k * S - s, k * N - n) if others == "pairwise" else tdiv(S - s, N - n)
+    passing = (
+        per_actor.crossJoin(F.broadcast(named_genres))
+        .crossJoin(F.broadcast(_catalogue_cost_totals(films)))
+        .where(
+            F.arrays_overlap("genres", "named_genres")
+            & (F.col("studios") < max_studios)
+            & (other_avg < F.lit(max_avg))
+        )
+        .select("actor_id", "min_cost")
     )
-    cheapest = actor_cheapest_films(roles, films)
     per_film = screening_counts(screenings, "n")
-    busy = (
+    cheapest = in_cat.join(
+        passing.withColumnRenamed("min_cost", "cost"), ["actor_id", "cost"], "inner"
+    ).select("actor_id", "film_id")
+    return (
         cheapest.join(per_film, "film_id", "inner")
         .groupBy("actor_id")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") > min_screenings)
         .select("actor_id")
     )
-    return (
-        sharing.join(few_studios, "actor_id", "left_semi")
-        .join(cheap_avg, "actor_id", "left_semi")
-        .join(busy, "actor_id", "left_semi")
-    )
 
 
 def least_screened_films(
