@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cinedine.operators import reports as ops
 from cinedine.sources.catalogue import Catalogue
 
-# Report constants: the actor and restaurant named by the reports, the report
-# dates and the thresholds.
-REFERENCE_ACTOR_ID = 1_000_000
-REFERENCE_RESTAURANT_ID = 1_000_000
+# Report constants: the actor and restaurant the reports are run for, the
+# report dates and the thresholds.
+REPORTED_ACTOR_ID = 1_000_000
+REPORTED_RESTAURANT_ID = 1_000_000
 PRICE_LIST_RESTAURANT_ID = 1_000_003
 SHARE_MONTH, SHARE_COST, SHARE_START, SHARE_END = 1, 80_000, "1950-01-01", "2018-12-21"
 SIMILAR_MAX_STUDIOS, SIMILAR_MAX_AVG, SIMILAR_MIN_SCREENINGS = 3, 3_000_000, 1
@@ -109,7 +109,7 @@ def _similar(spark: SparkSession, base: str, others: str) -> DataFrame:
     cat = Catalogue(spark, base)
     return ops.similar_actors(
         cat.actors, cat.roles, cat.films, cat.screenings,
-        actor_name_of(cat, REFERENCE_ACTOR_ID),
+        actor_name_of(cat, REPORTED_ACTOR_ID),
         SIMILAR_MAX_STUDIOS, SIMILAR_MAX_AVG, SIMILAR_MIN_SCREENINGS, others,
     )
 
@@ -188,7 +188,7 @@ def films_by_actor_genre(spark: SparkSession, base: str) -> DataFrame:
     cat = Catalogue(spark, base)
     return ops.films_by_actor_genre(
         cat.actors, cat.roles, cat.films, cat.genres,
-        actor_name_of(cat, REFERENCE_ACTOR_ID), GENRE_NAME,
+        actor_name_of(cat, REPORTED_ACTOR_ID), GENRE_NAME,
     )
 
 

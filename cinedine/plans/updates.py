@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinedine.operators import changes, updates
-from cinedine.plans.reports import REFERENCE_RESTAURANT_ID
+from cinedine.plans.reports import REPORTED_RESTAURANT_ID
 from cinedine.sources.catalogue import Catalogue
 from cinedine.sources.snapshots import write_snapshot
 
@@ -64,9 +64,9 @@ FROM films f LEFT JOIN n USING (film_id)
 
 
 def raise_drink_prices(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Add 1 to the drinks below 1000 on the menu of the reference restaurant."""
+    """Add 1 to the drinks below 1000 on the menu of the reported restaurant."""
     cat = Catalogue(spark, base)
-    name = _restaurant_name(cat, REFERENCE_RESTAURANT_ID)
+    name = _restaurant_name(cat, REPORTED_RESTAURANT_ID)
     if out:
         write_snapshot(
             updates.menu_entries_after_price_raise(cat.restaurants, cat.menu_entries, name, PRICE_LIMIT),
