@@ -1,0 +1,103 @@
+"""Kernel of the serial screening guard, run by ``applyInPandas`` on one chunk.
+
+The module is pickled by value, so Python workers need only numpy and pandas.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+SERIAL_SCHEMA = (
+    "record string, seq long, op string, screening_id long, status string, reason string, "
+    "film_id long, screening_date date, present boolean, day date, day_count long"
+)
+
+
+def _value(v):
+    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
+
+
+def _apply_chunk(pdf: pd.DataFrame, max_per_day: int, min_per_day: int) -> pd.DataFrame:
+    """Apply one chunk of screening requests in seq order to the state it touches.
+
+    Input records: 'state' rows (a screening id with its film and date, or
+    absent), 'day' rows (a day with its screening count) and 'request' rows.
+    Output: a 'decision' per request, the final 'state' of every touched
+    screening id and the final 'day' count of every touched day.
+    """
+    present: dict = {}
+    counts: dict = {}
+    for r in pdf[pdf["record"] == "state"].itertuples(index=False):
+        if bool(r.present):
+            present[int(r.screening_id)] = (_value(r.film_id), _value(r.screening_date))
+    for r in pdf[pdf["record"] == "day"].itertuples(index=False):
+        counts[_value(r.day)] = int(r.day_count)
+    touched_ids = set(int(x) for x in pdf.loc[pdf["record"] == "state", "screening_id"])
+    touched_days = set(counts)
+    out = []
+    reqs = pdf[pdf["record"] == "request"].sort_values("seq")
+    for r in reqs.itertuples(index=False):
+        op, target, film = _value(r.op), _value(r.screening_date), _value(r.film_id)
+        if _value(r.screening_id) is None or op not in ("delete", "insert", "update"):
+            out.append(("decision", r.seq, op, _value(r.screening_id), "refused", "invalid_request",
+                        None, None, None, None, None))
+            continue
+        sid = int(r.screening_id)
+        touched_ids.add(sid)
+        if target is not None:
+            touched_days.add(target)
+        reason = None
+        current = present.get(sid)
+        if op == "delete":
+            if current is None:
+                reason = "unknown_screening"
+            elif current[1] is None or counts.get(current[1], 0) <= min_per_day:
+                reason = "last_of_day"
+            else:
+                counts[current[1]] -= 1
+                del present[sid]
+        elif op == "insert":
+            if current is not None:
+                reason = "duplicate_key"
+            elif counts.get(target, 0) >= max_per_day:
+                reason = "day_full"
+            else:
+                present[sid] = (film, target)
+                counts[target] = counts.get(target, 0) + 1
+        else:
+            if current is None:
+                reason = "unknown_screening"
+            elif current[1] == target:
+                present[sid] = (film, target)
+            elif counts.get(target, 0) >= max_per_day:
+                reason = "day_full"
+            elif current[1] is None or counts.get(current[1], 0) <= min_per_day:
+                reason = "last_of_day"
+            else:
+                counts[current[1]] -= 1
+                counts[target] = counts.get(target, 0) + 1
+                present[sid] = (film, target)
+        out.append(("decision", r.seq, op, sid, "refused" if reason else "accepted", reason,
+                     None, None, None, None, None))
+    for sid in touched_ids:
+        film, day = present.get(sid, (None, None))
+        out.append(("state", None, None, sid, None, None, film, day, sid in present, None, None))
+    for day in touched_days:
+        if day is not None:
+            out.append(("day", None, None, None, None, None, None, None, None, day, counts.get(day, 0)))
+    return pd.DataFrame(out, columns=[c.split()[0] for c in SERIAL_SCHEMA.split(", ")])
+
+
+def chunk_applier(max_per_day: int = 10, min_per_day: int = 1):
+    """The per-chunk function for ``applyInPandas`` with the given daily bounds."""
+
+    def apply_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _apply_chunk(pdf, max_per_day, min_per_day)
+
+    return apply_chunk
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
