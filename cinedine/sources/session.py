@@ -1,8 +1,7 @@
 """Session settings sized to the catalogue being processed.
 
-Shuffle partitions are sized so that one partition of the largest table's
-shuffle stays near ``target_bytes``; adaptive execution then coalesces small
-partitions and splits skewed ones at run time.  The catalogue size is read
+Shuffle partitions are sized from the stored size of the catalogue; adaptive
+execution then coalesces small partitions and splits skewed ones at run time.  The catalogue size is read
 from file metadata only.
 """
 
@@ -28,13 +27,14 @@ def catalogue_bytes(spark: SparkSession, base: str) -> int:
     return total
 
 
-def sized_settings(input_bytes: int, target_bytes: int = 256 * MB, min_partitions: int = 8) -> dict[str, str]:
+def sized_settings(input_bytes: int, target_bytes: int = 512 * MB, min_partitions: int = 8) -> dict[str, str]:
     """Settings for a catalogue of ``input_bytes`` stored bytes.
 
-    Parquet expands several times when decoded into shuffle rows, so the
-    partition count assumes a four-fold expansion.
+    One shuffle partition per ``target_bytes`` of stored input: jobs aggregate
+    before they shuffle, so shuffles carry less than the input, and adaptive
+    execution coalesces partitions that come out small and splits skewed ones.
     """
-    partitions = max(min_partitions, -(-4 * input_bytes // target_bytes))
+    partitions = max(min_partitions, -(-input_bytes // target_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_bytes // 2),
@@ -49,7 +49,7 @@ def sized_settings(input_bytes: int, target_bytes: int = 256 * MB, min_partition
     }
 
 
-def size_session(spark: SparkSession, base: str, target_bytes: int = 256 * MB) -> dict[str, str]:
+def size_session(spark: SparkSession, base: str, target_bytes: int = 512 * MB) -> dict[str, str]:
     """Apply :func:`sized_settings` for the catalogue at ``base`` to the session."""
     settings = sized_settings(catalogue_bytes(spark, base), target_bytes)
     for key, value in settings.items():

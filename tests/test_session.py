@@ -10,7 +10,7 @@ def test_partitions_grow_with_the_catalogue():
     small = sized_settings(10 * MB)
     large = sized_settings(100 * (1 << 40))
     assert int(small["spark.sql.shuffle.partitions"]) == 8
-    assert int(large["spark.sql.shuffle.partitions"]) == 4 * 100 * (1 << 40) // (256 * MB)
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (512 * MB)
 
 
 def test_catalogue_size_is_read_from_metadata(spark):
