@@ -193,34 +193,74 @@ def guard_screening_deletes_stream(
 def checkout_stream(
     spark: SparkSession, base: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Decide checkout requests as they stream in.
-
-    After each micro-batch the decisions over everything received are written
-    with the invoices, lines, stock and remaining baskets derived from them.
-    Decisions depend only on the set of requests received, so a restart or a
-    replayed micro-batch never invoices a basket twice.
+    """Decide checkout requests as they stream in, carrying stock between batches.
+
+    A micro-batch whose seqs all follow the ones already decided is decided on
+    its own, against the stock, persons and invoice numbers left by earlier
+    batches.  A micro-batch holding a late, smaller seq re-decides everything
+    received so far and becomes the new base.  Each batch records its mode in
+    a small metadata table, so a replayed batch makes the same choice and
+    rewrites the same folders; no basket is ever invoiced twice.
     """
     out = _prepare(spark, out, "checkout-stream")
     received = _received(spark, out)
+    roots = {name: os.path.join(out, name) for name in ("decisions", "meta", "stock", "invoices", "invoice_lines")}
     cat = Catalogue(spark, base)
     reqs = (
         stream_table(spark, base, "requests", max_files_per_trigger)
         .where(F.col("kind") == "checkout")
         .dropDuplicates(["seq"])
     )
+    start_stock = co.food_stock(cat.menu_entries)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, received, batch_id)
-        so_far = read_batches(spark, received).drop("batch_id")
-        decisions = co.checkout_decisions(so_far, cat.people, cat.baskets, cat.restaurants, cat.menu_entries)
-        write_snapshot(co.checkout_answers(decisions), os.path.join(out, "decisions"))
-        write_snapshot(co.invoices(decisions), os.path.join(out, "invoices"))
-        write_snapshot(co.invoice_lines(decisions, cat.baskets), os.path.join(out, "invoice_lines"))
-        write_snapshot(co.stock_after(decisions, cat.baskets, cat.menu_entries), os.path.join(out, "stock"))
-        write_snapshot(co.baskets_left(decisions, cat.baskets), os.path.join(out, "baskets"))
+        meta = read_batches(spark, roots["meta"])
+        previous = None
+        if meta is not None:
+            previous = meta.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+        batch_min = batch.agg(F.min("seq")).first()[0]
+        incremental = previous is not None and (batch_min is None or batch_min > (previous["max_seq"] or -(1 << 62)))
+        if incremental:
+            current = read_batches(spark, roots["decisions"])
+            current = current.where(
+                (F.col("batch_id") >= previous["base_batch"]) & (F.col("batch_id") < batch_id)
+            ).drop("batch_id")
+            stock = spark.read.parquet(os.path.join(roots["stock"], f"batch_id={previous['batch_id']}"))
+            decisions = co.checkout_decisions(
+                batch, cat.people, cat.baskets, cat.restaurants, cat.menu_entries,
+                earlier=current, stock=stock, invoice_start=(previous["max_invoice"] or 0) + 1,
+            )
+            base_batch = previous["base_batch"]
+        else:
+            so_far = read_batches(spark, received).drop("batch_id")
+            decisions = co.checkout_decisions(so_far, cat.people, cat.baskets, cat.restaurants, cat.menu_entries)
+            stock = start_stock
+            base_batch = batch_id
+        decisions = cut_lineage(decisions)
+        write_batch(decisions, roots["decisions"], batch_id)
+        write_batch(co.take_stock(stock, decisions, cat.baskets), roots["stock"], batch_id)
+        write_batch(co.invoices(decisions), roots["invoices"], batch_id)
+        write_batch(co.invoice_lines(decisions, cat.baskets), roots["invoice_lines"], batch_id)
+        summary = decisions.agg(F.max("seq").alias("max_seq"), F.max("invoice_id").alias("max_invoice"))
+        if incremental:
+            summary = summary.select(
+                F.greatest(F.col("max_seq"), F.lit(previous["max_seq"]).cast("long")).alias("max_seq"),
+                F.coalesce(F.col("max_invoice"), F.lit(previous["max_invoice"]).cast("long")).alias("max_invoice"),
+            )
+        write_batch(summary.withColumn("base_batch", F.lit(base_batch).cast("long")), roots["meta"], batch_id)
 
     run_available(reqs.writeStream.foreachBatch(sink), _ck(out), "checkout_stream")
-    return spark.read.parquet(os.path.join(out, "decisions"))
+    return read_checkout_decisions(spark, out)
+
+
+def read_checkout_decisions(spark: SparkSession, out: str) -> DataFrame:
+    """The current checkout answers kept by :func:`checkout_stream`."""
+    meta = spark.read.parquet(os.path.join(out, "meta"))
+    last = meta.orderBy(F.desc("batch_id")).first()
+    decisions = spark.read.parquet(os.path.join(out, "decisions"))
+    current = decisions.where(F.col("batch_id") >= last["base_batch"]).drop("batch_id")
+    return co.checkout_answers(current)
 
 
 def register_films_stream(
