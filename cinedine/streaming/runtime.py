@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -63,7 +61,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema_of: DataFrame | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     """All micro-batch folders under ``root`` as one table (with ``batch_id``), or None."""
     if not path_exists(spark, root):
         return None
@@ -97,5 +95,3 @@ def run_available(
     if error is not None:
         raise RuntimeError(f"stream {name} failed: {error}")
 
-
-BatchSink = Callable[[DataFrame, int], None]
