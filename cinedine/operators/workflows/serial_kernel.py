@@ -1,0 +1,107 @@
+"""Kernel of serial film registration, run by ``applyInPandas`` on one chunk.
+
+The module is pickled by value, so Python workers need only pandas.
+"""
+
+from __future__ import annotations
+
+import sys
+from decimal import Decimal
+
+import pandas as pd
+from pyspark import cloudpickle
+
+SEP = "\u0001"
+SERIAL_REGISTRATION_SCHEMA = (
+    "record string, seq long, code int, reason string, film_id long, studio_id long, genre_id long, "
+    "kind string, key string, number long, amount decimal(38,0)"
+)
+COLUMNS = [c.split()[0] for c in SERIAL_REGISTRATION_SCHEMA.split(", ")]
+
+
+def _v(x):
+    return None if x is None or (isinstance(x, float) and x != x) or x is pd.NaT else x
+
+
+def registration_applier(recent_after_year: int, quota: int, budget: int):
+    """The per-chunk function for ``applyInPandas``.
+
+    Input records: 'request' rows (with their lookups against the tables as
+    given) and 'fact' rows carried from earlier chunks: admitted titles,
+    created studios and genres, quota increments, actor cost increments and
+    the next free ids.  Output: a 'decision' per request and the updated
+    'fact' rows.
+    """
+
+    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
+        facts: dict[tuple[str, str], tuple] = {}
+        for r in pdf[pdf["record"] == "fact"].itertuples(index=False):
+            facts[(r.kind, r.key)] = (_v(r.number), _v(r.amount))
+        counters = {k: int(facts[("next", k)][0]) for k in ("film", "studio", "genre")}
+        changed: set[tuple[str, str]] = set()
+        out = []
+        for r in pdf[pdf["record"] == "request"].sort_values("seq").itertuples(index=False):
+            title, year = _v(r.title), _v(r.release_year)
+            year = None if year is None else int(year)
+            tkey = f"{title}{SEP}{year}" if title is not None and year is not None else None
+            sname, gname = _v(r.studio_name), _v(r.genre_name)
+            sid = _v(r.base_studio_id)
+            if sid is None and sname is not None and ("studio", sname) in facts:
+                sid = facts[("studio", sname)][0]
+            gid = _v(r.base_genre_id)
+            if gid is None and gname is not None and ("genre", gname) in facts:
+                gid = facts[("genre", gname)][0]
+            qkey = f"{sname}{SEP}{gname}"
+            recent = int(_v(r.base_quota) or 0) + int(facts.get(("quota", qkey), (0, None))[0] or 0)
+            akey = f"{_v(r.actor_name)}{SEP}{_v(r.birth_date)}"
+            total = Decimal(_v(r.base_total) or 0) + Decimal(facts.get(("actor", akey), (None, 0))[1] or 0)
+            if bool(_v(r.base_exists)) or (tkey is not None and ("title", tkey) in facts):
+                code = 4
+            elif recent > quota:
+                code = 3
+            elif total < budget and _v(r.actor_id) is not None:
+                code = 0
+            elif total < budget:
+                code = -1
+            else:
+                code = 2
+            film_id = None
+            if code in (0, 2):
+                if sid is None and sname is not None:
+                    sid = counters["studio"]
+                    counters["studio"] += 1
+                    facts[("studio", sname)] = (sid, None)
+                    changed.add(("studio", sname))
+                if gid is None and gname is not None:
+                    gid = counters["genre"]
+                    counters["genre"] += 1
+                    facts[("genre", gname)] = (gid, None)
+                    changed.add(("genre", gname))
+            if code == 0:
+                film_id = counters["film"]
+                counters["film"] += 1
+                if tkey is not None:
+                    facts[("title", tkey)] = (1, None)
+                    changed.add(("title", tkey))
+                if year is not None and year > recent_after_year:
+                    n, _ = facts.get(("quota", qkey), (0, None))
+                    facts[("quota", qkey)] = (int(n or 0) + 1, None)
+                    changed.add(("quota", qkey))
+                cost = _v(r.cost)
+                if cost is not None:
+                    _, amount = facts.get(("actor", akey), (None, 0))
+                    facts[("actor", akey)] = (None, Decimal(amount or 0) + Decimal(int(cost)))
+                    changed.add(("actor", akey))
+            out.append(("decision", r.seq, code, "unknown_actor" if code == -1 else None, film_id,
+                        sid if code in (0, 2) else None, gid if code in (0, 2) else None, None, None, None, None))
+        for kind, key in changed:
+            number, amount = facts[(kind, key)]
+            out.append(("fact", None, None, None, None, None, None, kind, key, number, amount))
+        for k, v in counters.items():
+            out.append(("fact", None, None, None, None, None, None, "next", k, v, None))
+        return pd.DataFrame(out, columns=COLUMNS)
+
+    return apply
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
