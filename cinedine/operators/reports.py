@@ -214,30 +214,37 @@ def least_screened_films(
     """
     if scope not in ("all_time", "on_date"):
         raise ValueError("scope must be 'all_time' or 'on_date'")
-    on_day = screenings.where(F.col("screening_date") == F.lit(_date(day)))
-    catalogue = films.select("film_id", "title", "cost")
-    screened_films = catalogue.join(on_day.select("film_id").distinct(), "film_id", "left_semi")
-    coverage = catalogue.agg(F.count(F.lit(1)).alias("films_total")).crossJoin(
-        screened_films.agg(F.count(F.lit(1)).alias("films_screened"))
-    ).select((F.col("films_total") == F.col("films_screened")).alias("covered"))
-
-    source = on_day if scope == "on_date" else screenings
-    counted = catalogue.join(screening_counts(source, "n"), "film_id", "left").withColumn(
-        "n", F.coalesce("n", F.lit(0))
+    on_day = F.col("screening_date") == F.lit(_date(day))
+    # One pass over screenings gives both counts per film.
+    per_film = screenings.groupBy("film_id").agg(
+        F.count_distinct("screening_id").alias("all_time"),
+        F.count_distinct(F.when(on_day, F.col("screening_id"))).alias("on_date"),
     )
-    lowest = counted.agg(F.min("n").alias("n"))
-    tied = counted.join(lowest, "n", "inner")
+    counted = (
+        films.select("film_id", "title", "cost")
+        .join(per_film, "film_id", "left")
+        .select(
+            "film_id",
+            "title",
+            "cost",
+            F.coalesce(scope, F.lit(0)).alias("n"),
+            (F.coalesce("on_date", F.lit(0)) > 0).alias("screened_on_day"),
+        )
+    )
+    summary = counted.agg(
+        F.min("n").alias("lowest"),
+        F.coalesce(F.bool_and("screened_on_day"), F.lit(True)).alias("covered"),
+    )
+    tied = counted.join(F.broadcast(summary), counted["n"] == summary["lowest"], "inner")
     tied_avg = tied.agg(
         tdiv(F.sum(as_exact("cost")), F.count("cost")).cast("long").alias("avg_cost")
     )
-    flag = F.broadcast(coverage)
     answered = (
         tied.crossJoin(F.broadcast(tied_avg))
-        .crossJoin(flag)
         .where(F.col("covered"))
         .select("film_id", "title", "avg_cost", F.lit(0).alias("status"))
     )
-    refused = flag.where(~F.col("covered")).select(
+    refused = summary.where(~F.col("covered")).select(
         F.lit(None).cast("long").alias("film_id"),
         F.lit(None).cast("string").alias("title"),
         F.lit(None).cast("long").alias("avg_cost"),
