@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cinedine.functions.expressions import as_exact, exact_age, popularity_tier, tdiv, year_age
 from cinedine.operators.common import (
-    basket_lines,
     food_entries,
     roles_in_catalogue,
     screening_counts,
@@ -167,9 +166,13 @@ def day_screening_coverage(screenings: DataFrame, films: DataFrame) -> DataFrame
 
 def _priced_lines(baskets: DataFrame, restaurants: DataFrame, menu_entries: DataFrame) -> DataFrame:
     """Basket lines with the price of their food on the basket's menu (null if not priced)."""
-    lines = basket_lines(baskets).join(
+    # The menu is looked up per basket, before the lines are exploded.
+    with_menu = baskets.select("basket_id", "restaurant_id", "lines").join(
         restaurants.select("restaurant_id", "menu_id"), "restaurant_id", "left"
     )
+    lines = with_menu.select(
+        "basket_id", "menu_id", F.explode("lines").alias("line")
+    ).select("basket_id", "menu_id", F.col("line.food_id").alias("food_id"), F.col("line.quantity").alias("quantity"))
     foods = food_entries(menu_entries).where(F.col("price").isNotNull()).select(
         "menu_id", "food_id", "price"
     )
@@ -205,12 +208,13 @@ def basket_totals(baskets: DataFrame, restaurants: DataFrame, menu_entries: Data
 
 def menu_demand(baskets: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Total non-null quantity asked for per (menu_id, food_id) over all baskets."""
+    with_menu = baskets.select("restaurant_id", "lines").join(
+        restaurants.where(F.col("menu_id").isNotNull()).select("restaurant_id", "menu_id"), "restaurant_id", "inner"
+    )
     return (
-        basket_lines(baskets)
-        .join(restaurants.select("restaurant_id", "menu_id"), "restaurant_id", "inner")
-        .where(F.col("menu_id").isNotNull())
-        .groupBy("menu_id", "food_id")
-        .agg(F.sum("quantity").alias("demand"))
+        with_menu.select("menu_id", F.explode("lines").alias("line"))
+        .groupBy("menu_id", F.col("line.food_id").alias("food_id"))
+        .agg(F.sum("line.quantity").alias("demand"))
     )
 
 
