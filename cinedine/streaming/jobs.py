@@ -167,13 +167,15 @@ def guard_screening_deletes_stream(
 ) -> DataFrame:
     """Apply the delete guard to screening delete requests as they stream in.
 
-    Received requests are kept per batch; after each micro-batch the decisions
-    are taken over everything received, in seq order, so micro-batch
-    boundaries and late, smaller seqs change nothing.
+    A micro-batch whose seqs all follow the ones already decided is decided on
+    its own, continuing from the ids already asked for and the candidates
+    already counted per day.  A micro-batch holding a late, smaller seq
+    re-decides everything received so far and becomes the new base, so batch
+    boundaries never change a decision.
     """
     out = _prepare(spark, out, "delete-guard-stream")
     received = _received(spark, out)
-    decisions_path = os.path.join(out, "decisions")
+    roots = {name: os.path.join(out, name) for name in ("decisions", "meta", "day_candidates")}
     cat = Catalogue(spark, base)
     reqs = (
         stream_table(spark, base, "requests", max_files_per_trigger)
@@ -183,11 +185,53 @@ def guard_screening_deletes_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, received, batch_id)
-        so_far = read_batches(spark, received).drop("batch_id")
-        write_snapshot(guards.screening_delete_decisions(so_far, cat.screenings), decisions_path)
+        meta = read_batches(spark, roots["meta"])
+        previous = None
+        if meta is not None:
+            previous = meta.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+        batch_min = batch.agg(F.min("seq")).first()[0]
+        incremental = previous is not None and (batch_min is None or batch_min > (previous["max_seq"] or -(1 << 62)))
+        if incremental:
+            current = read_batches(spark, roots["decisions"]).where(
+                (F.col("batch_id") >= previous["base_batch"]) & (F.col("batch_id") < batch_id)
+            )
+            before = spark.read.parquet(os.path.join(roots["day_candidates"], f"batch_id={previous['batch_id']}"))
+            judged = guards.delete_judgement(
+                batch, cat.screenings, earlier_ids=current, earlier_candidates=before
+            )
+            base_batch = previous["base_batch"]
+        else:
+            so_far = read_batches(spark, received).drop("batch_id")
+            judged = guards.delete_judgement(so_far, cat.screenings)
+            before = None
+            base_batch = batch_id
+        judged = cut_lineage(judged)
+        write_batch(judged.select("seq", "screening_id", "status", "reason"), roots["decisions"], batch_id)
+        fresh = judged.where("candidate").groupBy("day").agg(F.count(F.lit(1)).alias("candidates"))
+        if before is not None:
+            fresh = (
+                before.unionByName(fresh)
+                .groupBy("day")
+                .agg(F.sum("candidates").alias("candidates"))
+            )
+        write_batch(fresh, roots["day_candidates"], batch_id)
+        summary = judged.agg(F.max("seq").alias("max_seq"))
+        if incremental:
+            summary = summary.select(
+                F.greatest(F.col("max_seq"), F.lit(previous["max_seq"]).cast("long")).alias("max_seq")
+            )
+        write_batch(summary.withColumn("base_batch", F.lit(base_batch).cast("long")), roots["meta"], batch_id)
 
     run_available(reqs.writeStream.foreachBatch(sink), _ck(out), "guard_screening_deletes_stream")
-    return spark.read.parquet(decisions_path)
+    return read_delete_decisions(spark, out)
+
+
+def read_delete_decisions(spark: SparkSession, out: str) -> DataFrame:
+    """The current delete decisions kept by :func:`guard_screening_deletes_stream`."""
+    meta = spark.read.parquet(os.path.join(out, "meta"))
+    last = meta.orderBy(F.desc("batch_id")).first()
+    decisions = spark.read.parquet(os.path.join(out, "decisions"))
+    return decisions.where(F.col("batch_id") >= last["base_batch"]).drop("batch_id")
 
 
 def checkout_stream(

@@ -140,3 +140,29 @@ def test_checkout_stream_carries_stock_across_batches_and_restarts(spark, tmp_pa
     same(got, want)
     meta = spark.read.parquet(os.path.join(out, "meta"))
     assert meta.where("base_batch = 0").count() == meta.count() == 3
+
+
+def test_delete_guard_stream_continues_across_batches_and_restarts(spark, tmp_path):
+    """Requests arrive in seq order, one file per micro-batch; a restart resumes."""
+    import time
+
+    base = data_dir("sf0.01")
+    folder = str(tmp_path / "ordered")
+    for name in TABLE_NAMES:
+        if name != "requests":
+            read_table(spark, base, name).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    reqs = read_table(spark, base, "requests")
+    bounds = [int(b) for b in reqs.selectExpr("percentile(seq, array(0.33, 0.66)) AS b").first()[0]]
+    ranges = [f"seq <= {bounds[0]}", f"seq > {bounds[0]} AND seq <= {bounds[1]}", f"seq > {bounds[1]}"]
+    target = os.path.join(folder, "requests.parquet")
+    out = str(tmp_path / "out")
+    for i, cond in enumerate(ranges):
+        reqs.where(cond).coalesce(1).write.mode("append").parquet(target)
+        time.sleep(1.1)
+        if i == 1:
+            jobs.guard_screening_deletes_stream(spark, folder, out, max_files_per_trigger=1)
+    got = jobs.guard_screening_deletes_stream(spark, folder, out, max_files_per_trigger=1)
+    cat = Catalogue(spark, folder)
+    same(got, guards.screening_delete_decisions(cat.requests, cat.screenings))
+    meta = spark.read.parquet(os.path.join(out, "meta"))
+    assert meta.where("base_batch = 0").count() == meta.count() == 3
