@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinedine.plans import guards, updates
+from cinedine.plans import guards, updates, workflows
 from cinedine.plans.stats import SCREENINGS_PER_DAY_SQL
 from cinedine.streaming import jobs
 
@@ -48,6 +48,9 @@ def checkout_stream(spark: SparkSession, base: str) -> DataFrame:
     return jobs.checkout_stream(spark, base)
 
 
+CHECKOUT_STREAM_SQL = workflows.CHECKOUT_SQL
+
+
 def register_films_stream(spark: SparkSession, base: str) -> DataFrame:
     return jobs.register_films_stream(spark, base)
 
