@@ -15,8 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of one range of the leading order column; a range is numbered by one task.
-DEFAULT_RANGE_WIDTH = 1 << 16
+# Width of one range of the leading order column.  A range holds at most
+# 2**20 consecutive sequence numbers, so one window task sorts at most about a
+# million rows, and the table of per-range counts has one row per 2**20 of the
+# sequence span (about a million rows for 10**12 dense sequence numbers).
+DEFAULT_RANGE_WIDTH = 1 << 20
 
 _RANGE = "__range"
 _RANK_IN_RANGE = "__rank_in_range"
