@@ -1,23 +1,22 @@
 """Toxic texts by a string-kernel support vector machine.
 
-The kernel counts the subsequences of three characters that two fragments of
+The kernel compares the subsequences of three characters that two fragments of
 text share, gaps allowed; each one counts less the further it is spread.  So an
 insult is still close to itself with characters put between its letters.  The
 kernel is approximated on a few landmark fragments (Nyström), and a linear
 support vector machine is trained on that.
 
-The decision is a weighted sum of kernels to landmarks, and those are sums over
-subsequences.  All weights are therefore added up once in a single table, and
-scoring a fragment looks up its subsequences there.
+Most fragments are like no toxic landmark at all.  Sums over the subsequences of
+all toxic landmarks, kept in one table, tell so at once; only the fragments that
+come near enough are compared with every landmark.
 
-One odd fragment can be chance.  A text is judged by its three worst different
+One odd fragment can be chance.  A text is judged by its two worst different
 fragments together.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -40,45 +39,68 @@ SPREAD = 6
 DECAY = 0.7
 OFFSETS = [(a, b) for b in range(2, SPREAD + 1) for a in range(1, b)]
 
-# Codes: 0 nothing, 1-26 letters, 27 digits, 28 symbols, 29-63 other letters.
+# Codes: 0 nothing, 1-26 letters, 27 digits, 28 symbols, 29-62 other letters,
+# 63 the start of a word.
 CODES = 64
+START = "\x02"
 TOXIC_LANDMARKS = 96
-CLEAN_LANDMARKS = 48
-CLEAN_FRAGMENTS = 20_000
+CLEAN_LANDMARKS = 96
+
+# How sharply the kernel falls with distance.
+SHARPNESS = 4.0
+
+# Clean fragments that the machine is trained against, the most frequent first.
+EXAMPLES = 12_000
 
 # Fragments that a Python worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
 # Single letters set apart by spaces or marks, as in "w o r d" or "w.o.r.d".
 SPELLED = re.compile(r"(?<!\S)(?:\w[\s.*_-]+){2,}\w(?!\S)")
+AROUND = ".,;:!?\"'()[]{}#*$%&|<>-_"
 APART = re.compile(r"[\s.*_-]+")
 
 # Worst fragments that a text is judged by.
-WORST = 3
+WORST = 2
+
+# Cost of errors against a wide margin, and of clean texts called toxic against
+# toxic ones missed: most texts are clean.
+COST = 1000.0
+CLEAN_WEIGHT = 3.0
+
+# Margin of a fragment that is like no toxic landmark.
+LOW = -1.5
 
 
 class Model(NamedTuple):
-    """Weights per subsequence and bias of a fragment; weights, bias and slope of a text."""
+    """What scores a text: two tables over subsequences, the machine, and the scale of a margin."""
 
+    near: np.ndarray  # the toxic landmarks together
+    least: float  # sum from which a fragment is compared with each landmark
+    landmarks: np.ndarray  # a column for each
     weights: np.ndarray
     bias: float
-    text_weights: np.ndarray
-    text_bias: float
+    cut: float
     slope: float
 
 
 def fragments(text: str | None) -> set[str]:
-    """The lower-cased words of a text; letters that are spelled apart count as a word."""
+    """The lower-cased words of a text, each after a start mark and without marks around it.
+
+    Letters that are spelled apart count as a word.
+    """
     lower = (text or "").lower()
-    return set(SPELLED.sub(lambda m: APART.sub("", m[0]), lower).split())
+    words = set(SPELLED.sub(lambda m: APART.sub("", m[0]), lower).split())
+    return {START + w.strip(AROUND) for w in words}
 
 
 def _codes(words: list[str]) -> np.ndarray:
     points = np.array(words, f"U{WIDTH}").view(np.uint32).reshape(len(words), WIDTH)
-    codes = np.where(points > 127, 29 + points % 35, 28)
+    codes = np.where(points > 127, 29 + points % 34, 28)
     codes[(points >= 48) & (points <= 57)] = 27
     letters = (points >= 97) & (points <= 122)
     codes[letters] = points[letters] - 96
+    codes[points == ord(START)] = CODES - 1
     codes[points == 0] = 0
     return codes.astype(np.int32)
 
@@ -124,6 +146,12 @@ def _windows(word: str) -> list[str]:
     return [word[i : i + WIDTH] for i in range(0, max(1, len(word) - WIDTH // 2), WIDTH // 2)]
 
 
+def _kernels(words: list[str], landmarks: np.ndarray) -> np.ndarray:
+    """The kernel of every word with every landmark."""
+    parts = [margins(words[i : i + 1000], landmarks) for i in range(0, len(words), 1000)]
+    return np.exp(SHARPNESS * (np.vstack(parts) - 1))
+
+
 class Scorer:
     """Scores texts by their worst fragments, remembering fragments between texts."""
 
@@ -135,13 +163,18 @@ class Scorer:
         for at in range(0, len(new), 20_000):
             part = new[at : at + 20_000]
             pieces = [_windows(w) for w in part]
-            found = margins([p for x in pieces for p in x], self.model.weights) + self.model.bias
+            flat = [p for x in pieces for p in x]
+            found = np.full(len(flat), LOW)
+            near = np.flatnonzero(margins(flat, self.model.near) >= self.model.least)
+            if len(near):
+                kernels = _kernels([flat[i] for i in near], self.model.landmarks)
+                found[near] = np.clip(kernels @ self.model.weights + self.model.bias, LOW, 1.5)
             firsts = np.cumsum([0, *map(len, pieces[:-1])])
             self.known.update(zip(part, np.maximum.reduceat(found, firsts).tolist(), strict=True))
 
-    def features(self, texts: list[str | None]) -> np.ndarray:
-        """The margins of the worst fragments of each text, and the size of its vocabulary."""
-        out = np.full((len(texts), WORST + 1), min(self.model.bias, -1.0))
+    def margins(self, texts: list[str | None]) -> np.ndarray:
+        """The mean margin of the worst fragments of each text."""
+        out = np.full((len(texts), WORST), LOW)
         for at in range(0, len(texts), 64):
             found = [fragments(t) for t in texts[at : at + 64]]
             if len(self.known) > REMEMBERED:
@@ -150,12 +183,10 @@ class Scorer:
             for i, words in enumerate(found, at):
                 worst = heapq.nlargest(WORST, map(self.known.__getitem__, words))
                 out[i, : len(worst)] = worst
-                out[i, WORST] = math.log1p(len(words))
-        return out
+        return out.mean(axis=1)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        margin = self.features(texts) @ self.model.text_weights + self.model.text_bias
-        return 1 / (1 + np.exp(-np.clip(self.model.slope * margin, -30, 30)))
+        return 1 / (1 + np.exp(-self.model.slope * (self.margins(texts) - self.model.cut)))
 
 
 def _witnesses(toxic: list[set[str]], clean: Counter, n_clean: int) -> list[str]:
@@ -183,10 +214,10 @@ def _witnesses(toxic: list[set[str]], clean: Counter, n_clean: int) -> list[str]
     return chosen
 
 
-def _machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
-    """Weights and bias of a linear machine with squared hinge loss, classes balanced."""
+def _machine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights and bias of a linear machine with squared hinge loss, both classes weighing the same."""
     x = np.hstack([x, np.ones((len(x), 1))])
-    each = np.where(y > 0, 1 / max(1, (y > 0).sum()), 1 / max(1, (y < 0).sum())) * cost * 100
+    each = np.where(y > 0, 1 / max(1, (y > 0).sum()), 1 / max(1, (y < 0).sum())) * COST
     ridge = np.eye(x.shape[1])
     ridge[-1, -1] = 1e-3
     w = np.zeros(x.shape[1])
@@ -205,8 +236,8 @@ def fit(texts: list[str | None], toxic: list[bool]) -> Model:
 
     A toxic text is toxic by a few fragments of some of its sentences.  Those
     that give toxic texts away are the positive examples, also with a character
-    put into them; fragments of clean texts are the negative ones.  Without texts of both classes every score is low or
-    high, as the labels are.
+    put into them; fragments of clean texts are the negative ones.  Without
+    texts of both classes every score is low or high, as the labels are.
     """
     bags = [fragments(t) for t in texts]
     bad = [b for b, t in zip(bags, toxic, strict=True) if t]
@@ -214,32 +245,36 @@ def fit(texts: list[str | None], toxic: list[bool]) -> Model:
     clean = Counter(w for b in good for w in b)
     words = _witnesses(bad, clean, len(good))
     if not words or not clean:
-        return Model(np.zeros(CODES**3), 0.0, np.zeros(WORST + 1), 1.0 if bad and not good else -1.0, 4.0)
-    common = [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0])) if len(w) > 2]
-    landmarks = words + common[:CLEAN_LANDMARKS]
-    basis = _features(landmarks)
-    values, vectors = np.linalg.eigh(basis @ basis.T)
-    values = np.maximum(values, 1e-6)
-    root = vectors / np.sqrt(values) @ vectors.T
-
-    broken = [w[:i] + c + w[i:] for w in words for i in range(1, len(w)) for c in "*x"]
-    rng = np.random.default_rng(4)
-    others = sorted(w for w in clean if w not in set(words))
-    if len(others) > CLEAN_FRAGMENTS:
-        others = [others[i] for i in rng.choice(len(others), CLEAN_FRAGMENTS, replace=False)]
+        none = np.zeros((CODES**3, 1))
+        return Model(none[:, 0], 1.0, none, np.zeros(1), LOW, LOW - 1 if bad and not good else 0.0, 4.0)
+
+    basis = _features(words)
+    near = basis.max(axis=0).astype(float)
+    broken = [w[:i] + c + w[i:] for w in words for i in range(2, len(w)) for c in "*x"]
+    least = float(np.quantile(margins(broken, near), 0.02))
+    others = [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0])) if w not in set(words)]
+    close = np.concatenate([margins(others[i : i + 20_000], near) for i in range(0, len(others), 20_000)]) >= least
+    others = [w for w, is_close in zip(others, close, strict=True) if is_close][:EXAMPLES] or others[:1]
+
+    landmarks = np.ascontiguousarray(np.vstack([basis, _features(others[:CLEAN_LANDMARKS])]).T)
+    centres = words + others[:CLEAN_LANDMARKS]
+    values, vectors = np.linalg.eigh(_kernels(centres, landmarks))
+    root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     examples = words + broken + others
-    y = np.where(np.arange(len(examples)) < len(words) + len(broken), 1.0, -1.0)
-    table = np.ascontiguousarray(basis.T)
-    kernels = np.vstack([margins(examples[i : i + 1000], table) for i in range(0, len(examples), 1000)])
-    w = _machine(kernels @ root, y)
-    model = Model(table @ (root @ w[:-1]), float(w[-1]), np.zeros(WORST + 1), 0.0, 1.0)
-
-    # whole texts, by their worst fragments
-    found, truth = Scorer(model).features(texts), np.where(toxic, 1.0, -1.0)
-    centre, spread = found.mean(axis=0), found.std(axis=0) + 1e-9
-    w = _machine((found - centre) / spread, truth)
-    weights = w[:-1] / spread
-    return model._replace(text_weights=weights, text_bias=float(w[-1] - centre @ weights), slope=3.0)
+    truth = np.where(np.arange(len(examples)) < len(words) + len(broken), 1.0, -1.0)
+    w = _machine(_kernels(examples, landmarks) @ root, truth)
+    model = Model(near, least, landmarks, root @ w[:-1], float(w[-1]), 0.0, 8.0)
+
+    # the cut between the classes of texts that costs least, in the middle of its gap
+    found, is_toxic = Scorer(model).margins(texts), np.array(toxic, bool)
+    order = np.argsort(found, kind="stable")
+    missed = np.concatenate([[0], np.cumsum(is_toxic[order])]) / is_toxic.sum()
+    alarms = 1 - np.concatenate([[0], np.cumsum(~is_toxic[order])]) / (~is_toxic).sum()
+    edges = np.concatenate([[LOW - 0.1], found[order], [1.6]])
+    gaps = edges[1:] - edges[:-1]
+    cost = np.where(gaps > 0, missed + CLEAN_WEIGHT * alarms, np.inf)
+    best = int(np.argmin(cost))
+    return model._replace(cut=float(edges[best] + edges[best + 1]) / 2)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
