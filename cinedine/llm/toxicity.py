@@ -73,8 +73,9 @@ LOW = -1.5
 
 
 class Model(NamedTuple):
-    """What scores a text: two tables over subsequences, the machine, and the scale of a margin."""
+    """What scores a text: tables over subsequences, the machine, and the scale of a margin."""
 
+    rows: np.ndarray  # the row of each subsequence in the tables; 0 if no landmark has it
     near: np.ndarray  # the toxic landmarks together
     least: float  # sum from which a fragment is compared with each landmark
     landmarks: np.ndarray  # a column for each
@@ -120,24 +121,32 @@ def _places(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         yield ((codes[:, :n] * CODES + codes[:, a : a + n]) * CODES + codes[:, b:]) * full, DECAY**b
 
 
-def _features(words: list[str]) -> np.ndarray:
-    """A row per word with the weight of each subsequence."""
+def _table_rows(landmarks: list[str]) -> np.ndarray:
+    """A row for every subsequence that some landmark has, from 1 on."""
+    rows = np.zeros(CODES**3, np.int32)
+    found = np.unique(np.concatenate([places.ravel() for places, _ in _places(_codes(landmarks))]))
+    found = found[found > 0]
+    rows[found] = np.arange(1, len(found) + 1)
+    return rows
+
+
+def _features(words: list[str], rows: np.ndarray) -> np.ndarray:
+    """A column per word with the weight of each subsequence that has a row."""
     codes = _codes(words)
-    out = np.zeros((len(words), CODES**3), np.float32)
-    rows = np.arange(len(words))[:, None]
+    out = np.zeros((rows.max() + 1, len(words)), np.float32)
+    columns = np.arange(len(words))[:, None]
     for places, weight in _places(codes):
-        np.add.at(out, (rows, places), weight)
-    out[:, 0] = 0
-    out *= _scale(codes)[:, None].astype(np.float32)
-    return out
+        np.add.at(out, (rows[places], columns), weight)
+    out[0] = 0
+    return out * _scale(codes).astype(np.float32)
 
 
-def margins(words: list[str], weights: np.ndarray) -> np.ndarray:
+def margins(words: list[str], rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The sum of weights over the subsequences of every word."""
     codes = _codes(words)
     total = np.zeros((len(words), *weights.shape[1:]))
     for places, weight in _places(codes):
-        total += weight * weights[places].sum(axis=1)
+        total += weight * weights[rows[places]].sum(axis=1)
     scale = _scale(codes)
     return total * (scale if weights.ndim == 1 else scale[:, None])
 
@@ -146,9 +155,9 @@ def _windows(word: str) -> list[str]:
     return [word[i : i + WIDTH] for i in range(0, max(1, len(word) - WIDTH // 2), WIDTH // 2)]
 
 
-def _kernels(words: list[str], landmarks: np.ndarray) -> np.ndarray:
+def _kernels(words: list[str], rows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     """The kernel of every word with every landmark."""
-    parts = [margins(words[i : i + 1000], landmarks) for i in range(0, len(words), 1000)]
+    parts = [margins(words[i : i + 500], rows, landmarks) for i in range(0, len(words), 500)]
     return np.exp(SHARPNESS * (np.vstack(parts) - 1))
 
 
@@ -165,9 +174,9 @@ class Scorer:
             pieces = [_windows(w) for w in part]
             flat = [p for x in pieces for p in x]
             found = np.full(len(flat), LOW)
-            near = np.flatnonzero(margins(flat, self.model.near) >= self.model.least)
+            near = np.flatnonzero(margins(flat, self.model.rows, self.model.near) >= self.model.least)
             if len(near):
-                kernels = _kernels([flat[i] for i in near], self.model.landmarks)
+                kernels = _kernels([flat[i] for i in near], self.model.rows, self.model.landmarks)
                 found[near] = np.clip(kernels @ self.model.weights + self.model.bias, LOW, 1.5)
             firsts = np.cumsum([0, *map(len, pieces[:-1])])
             self.known.update(zip(part, np.maximum.reduceat(found, firsts).tolist(), strict=True))
@@ -244,26 +253,29 @@ def fit(texts: list[str | None], toxic: list[bool]) -> Model:
     good = [b for b, t in zip(bags, toxic, strict=True) if not t]
     clean = Counter(w for b in good for w in b)
     words = _witnesses(bad, clean, len(good))
-    if not words or not clean:
-        none = np.zeros((CODES**3, 1))
-        return Model(none[:, 0], 1.0, none, np.zeros(1), LOW, LOW - 1 if bad and not good else 0.0, 4.0)
+    if not words or clean.keys() <= set(words):
+        none = np.zeros((1, 1))
+        cut = LOW - 1 if bad and not good else 0.0
+        return Model(np.zeros(CODES**3, np.int32), none[0], 1.0, none, none[0], LOW, cut, 8.0)
 
-    basis = _features(words)
-    near = basis.max(axis=0).astype(float)
+    rows = _table_rows(words)
+    near = _features(words, rows).max(axis=1)
     broken = [w[:i] + c + w[i:] for w in words for i in range(2, len(w)) for c in "*x"]
-    least = float(np.quantile(margins(broken, near), 0.02))
+    least = float(np.quantile(margins(broken, rows, near), 0.02))
     others = [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0])) if w not in set(words)]
-    close = np.concatenate([margins(others[i : i + 20_000], near) for i in range(0, len(others), 20_000)]) >= least
-    others = [w for w, is_close in zip(others, close, strict=True) if is_close][:EXAMPLES] or others[:1]
+    close = [margins(others[i : i + 10_000], rows, near) >= least for i in range(0, len(others), 10_000)]
+    others = [w for w, is_close in zip(others, np.concatenate(close), strict=True) if is_close][:EXAMPLES] or others[:1]
 
-    landmarks = np.ascontiguousarray(np.vstack([basis, _features(others[:CLEAN_LANDMARKS])]).T)
     centres = words + others[:CLEAN_LANDMARKS]
-    values, vectors = np.linalg.eigh(_kernels(centres, landmarks))
+    rows = _table_rows(centres)
+    landmarks = _features(centres, rows)
+    near = landmarks[:, : len(words)].max(axis=1)
+    values, vectors = np.linalg.eigh(_kernels(centres, rows, landmarks))
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     examples = words + broken + others
     truth = np.where(np.arange(len(examples)) < len(words) + len(broken), 1.0, -1.0)
-    w = _machine(_kernels(examples, landmarks) @ root, truth)
-    model = Model(near, least, landmarks, root @ w[:-1], float(w[-1]), 0.0, 8.0)
+    w = _machine(_kernels(examples, rows, landmarks) @ root, truth)
+    model = Model(rows, near, least, landmarks, root @ w[:-1], float(w[-1]), 0.0, 8.0)
 
     # the cut between the classes of texts that costs least, in the middle of its gap
     found, is_toxic = Scorer(model).margins(texts), np.array(toxic, bool)
