@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 DEFAULT_RANGE_WIDTH = 1 << 20
 
 _RANGE = "__range"
-_RANK_IN_RANGE = "__rank_in_range"
 _BEFORE = "__before"
 
 
@@ -30,54 +29,63 @@ def _with_range(df: DataFrame, lead: str, width: int) -> DataFrame:
     return df.withColumn(_RANGE, F.call_function("div", F.col(lead), F.lit(width)))
 
 
-def running_total(
+def running_totals(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[str],
-    value: str,
-    out: str,
+    totals: dict[str, str],
     inclusive: bool = True,
     width: int = DEFAULT_RANGE_WIDTH,
 ) -> DataFrame:
-    """Add ``out`` = running sum of ``value`` in ``order_by`` order inside each group.
+    """Add a running sum in ``order_by`` order inside each group for every value column.
 
-    ``inclusive`` counts the row itself; otherwise only the rows before it.
-    Nulls in ``value`` add nothing.  The leading order column must be integral.
+    ``totals`` maps new columns to the columns they add up.  ``inclusive``
+    counts the row itself; otherwise only the rows before it.  Nulls add
+    nothing.  The leading order column must be integral.
 
     The rows are shuffled once, by (group, range); the per-range totals are
     read from the windowed rows, so both uses share that one shuffle.
     """
     parts = list(partition_by)
-    lead = order_by[0]
-    ranged = _with_range(df, lead, width)
     end = Window.currentRow if inclusive else -1
     window = Window.partitionBy(*parts, _RANGE)
-    numbered = ranged.withColumn(
-        _RANK_IN_RANGE,
-        F.coalesce(
-            F.sum(value).over(window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)),
-            F.lit(0),
-        ),
-    ).withColumn("__range_total", F.coalesce(F.sum(value).over(window), F.lit(0)))
-    sums = numbered.groupBy(*parts, _RANGE).agg(F.max("__range_total").alias("__n"))
-    earlier = Window.partitionBy(*parts).orderBy(_RANGE).rowsBetween(
-        Window.unboundedPreceding, -1
+    until = window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, end)
+    summed = lambda value, over: F.coalesce(F.sum(value).over(over), F.lit(0))
+    outs = list(totals)
+    hidden = {f"__in_range_{i}": summed(totals[out], until) for i, out in enumerate(outs)}
+    hidden |= {f"__range_total_{i}": summed(totals[out], window) for i, out in enumerate(outs)}
+    numbered = _with_range(df, order_by[0], width).withColumns(hidden)
+    sums = numbered.groupBy(*parts, _RANGE).agg(
+        *[F.max(f"__range_total_{i}").alias(f"__n{i}") for i in range(len(outs))]
     )
+    earlier = Window.partitionBy(*parts).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*parts, _RANGE]
     offsets = sums.select(
-        *parts, _RANGE, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias(_BEFORE)
+        *[F.col(k).alias(f"__o{i}") for i, k in enumerate(keys)],
+        *[summed(f"__n{i}", earlier).alias(f"{_BEFORE}_{i}") for i in range(len(outs))],
     )
-    keys = [*parts, _RANGE]
-    renamed = offsets.select(*[F.col(k).alias(f"__o{i}") for i, k in enumerate(keys)], _BEFORE)
     cond = F.lit(True)
     for i, k in enumerate(keys):
-        cond = cond & numbered[k].eqNullSafe(renamed[f"__o{i}"])
-    hidden = (_RANGE, _RANK_IN_RANGE, "__range_total")
-    return numbered.join(renamed, on=cond, how="inner").select(
-        *[numbered[c] for c in numbered.columns if c not in hidden],
-        (renamed[_BEFORE] + numbered[_RANK_IN_RANGE]).alias(out),
+        cond = cond & numbered[k].eqNullSafe(offsets[f"__o{i}"])
+    return numbered.join(offsets, on=cond, how="inner").select(
+        *[numbered[c] for c in numbered.columns if c != _RANGE and c not in hidden],
+        *[(offsets[f"{_BEFORE}_{i}"] + numbered[f"__in_range_{i}"]).alias(out) for i, out in enumerate(outs)],
     )
 
 
+def running_total(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    value: str,
+    out: str,
+    inclusive: bool = True,
+    width: int = DEFAULT_RANGE_WIDTH,
+) -> DataFrame:
+    """:func:`running_totals` of one column: ``out`` adds up ``value``."""
+    return running_totals(df, partition_by, order_by, {out: value}, inclusive, width)
+
+
 def rank_within(
     df: DataFrame,
     partition_by: Sequence[str],

@@ -48,6 +48,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_round(df: DataFrame) -> DataFrame:
+    """Materialise one round of an iteration as a table in the shared checkpoint folder.
+
+    A checkpoint still carries what the optimizer has inferred about its rows,
+    which piles up from round to round; a table that is read back doesn't.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, "round")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a complete Parquet table at ``path``.
 
