@@ -76,6 +76,10 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     rows = docs.select(F.struct("*").alias("row"), owner.alias("owner")).select("row", "owner.id", "owner.hash")
     left = F.filter(F.split("row.text", "\n", -1), lambda line: ~F.array_contains("removed", line_hash(line)))
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
-    cleaned = rows.join(removed, ["id", "hash"], "left").select("row", text.alias("text"))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    cleaned = rows.join(removed, ["id", "hash"], "left").select(
+        "row", text.alias("text"), F.col("removed").isNotNull().alias("shorter")
+    )
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("shorter"), F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
     return cleaned.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinedine.sources.snapshots import cut_lineage
+from cinedine.sources.snapshots import store_round
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of links never grows, and rounds grow with the logarithm of the
     longest chain.  Each round is kept in the shared checkpoint folder.
     """
-    edges = cut_lineage(
+    edges = store_round(
         links.where("a != b")
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
         .distinct()
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
         ends = F.explode(F.array("node", "root")).alias("node")
-        edges = cut_lineage(
+        edges = store_round(
             larger.join(lowest, "node").select(ends, F.col("low").alias("root")).where("node != root").distinct()
         )
         before, state = state, _state(edges)

@@ -129,8 +129,9 @@ def clean(docs: DataFrame, max_lost: float = 0.5) -> DataFrame:
 
     Columns keep their order and other columns their values.
     """
-    found = docs.select(
-        F.struct("*").alias("row"), bind(F.coalesce("text", F.lit("")), lambda t: judge(t, max_lost)).alias("found")
-    ).where("found.kept")
+    judged = bind(F.coalesce("text", F.lit("")), lambda t: judge(t, max_lost))
+    # exploding the verdict if it is good computes it once; a filter would compute it again
+    good = F.explode(F.filter(F.array(judged), lambda found: found["kept"]))
+    found = docs.select(F.struct("*").alias("row"), good.alias("found"))
     changed = {"text": F.col("found.clean_text"), "n_chars": F.length("found.clean_text").cast("long")}
     return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

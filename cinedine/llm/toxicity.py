@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import heapq
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -57,7 +58,7 @@ REMEMBERED = 400_000
 
 # Single letters set apart by spaces or marks, as in "w o r d" or "w.o.r.d".
 SPELLED = re.compile(r"(?<!\S)(?:\w[\s.*_-]+){2,}\w(?!\S)")
-AROUND = ".,;:!?\"'()[]{}#*$%&|<>-_"
+MARKS = str.maketrans("", "", string.punctuation)
 APART = re.compile(r"[\s.*_-]+")
 
 # Worst fragments that a text is judged by.
@@ -66,7 +67,7 @@ WORST = 2
 # Cost of errors against a wide margin, and of clean texts called toxic against
 # toxic ones missed: most texts are clean.
 COST = 1000.0
-CLEAN_WEIGHT = 3.0
+CLEAN_WEIGHT = 1.5
 
 # Margin of a fragment that is like no toxic landmark.
 LOW = -1.5
@@ -86,13 +87,13 @@ class Model(NamedTuple):
 
 
 def fragments(text: str | None) -> set[str]:
-    """The lower-cased words of a text, each after a start mark and without marks around it.
+    """The lower-cased words of a text, each after a start mark and without the marks in it.
 
     Letters that are spelled apart count as a word.
     """
     lower = (text or "").lower()
     words = set(SPELLED.sub(lambda m: APART.sub("", m[0]), lower).split())
-    return {START + w.strip(AROUND) for w in words}
+    return {START + w.translate(MARKS) for w in words}
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -177,7 +178,7 @@ class Scorer:
             near = np.flatnonzero(margins(flat, self.model.rows, self.model.near) >= self.model.least)
             if len(near):
                 kernels = _kernels([flat[i] for i in near], self.model.rows, self.model.landmarks)
-                found[near] = np.clip(kernels @ self.model.weights + self.model.bias, LOW, 1.5)
+                found[near] = np.clip(kernels @ self.model.weights + self.model.bias, LOW, 2.0)
             firsts = np.cumsum([0, *map(len, pieces[:-1])])
             self.known.update(zip(part, np.maximum.reduceat(found, firsts).tolist(), strict=True))
 
@@ -260,7 +261,7 @@ def fit(texts: list[str | None], toxic: list[bool]) -> Model:
 
     rows = _table_rows(words)
     near = _features(words, rows).max(axis=1)
-    broken = [w[:i] + c + w[i:] for w in words for i in range(2, len(w)) for c in "*x"]
+    broken = [w[:i] + c + w[i:] for w in words for i in range(2, len(w)) for c in "ex"]
     least = float(np.quantile(margins(broken, rows, near), 0.02))
     others = [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0])) if w not in set(words)]
     close = [margins(others[i : i + 10_000], rows, near) >= least for i in range(0, len(others), 10_000)]
@@ -282,7 +283,7 @@ def fit(texts: list[str | None], toxic: list[bool]) -> Model:
     order = np.argsort(found, kind="stable")
     missed = np.concatenate([[0], np.cumsum(is_toxic[order])]) / is_toxic.sum()
     alarms = 1 - np.concatenate([[0], np.cumsum(~is_toxic[order])]) / (~is_toxic).sum()
-    edges = np.concatenate([[LOW - 0.1], found[order], [1.6]])
+    edges = np.concatenate([[LOW - 0.1], found[order], [2.1]])
     gaps = edges[1:] - edges[:-1]
     cost = np.where(gaps > 0, missed + CLEAN_WEIGHT * alarms, np.inf)
     best = int(np.argmin(cost))
