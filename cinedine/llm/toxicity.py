@@ -67,7 +67,7 @@ WORST = 2
 # Cost of errors against a wide margin, and of clean texts called toxic against
 # toxic ones missed: most texts are clean.
 COST = 1000.0
-CLEAN_WEIGHT = 1.5
+CLEAN_WEIGHT = 2.0
 
 # Margin of a fragment that is like no toxic landmark.
 LOW = -1.5
