@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinedine.operators.common import unique_roles
 from cinedine.operators.stats import film_screenings
 
 # log2 of the HLL register count: 2**14 registers give a relative standard
@@ -58,8 +57,7 @@ def approx_distinct_actors_per_genre(
 ) -> DataFrame:
     """Estimated distinct actors per genre, over roles of catalogue films."""
     per_genre = (
-        unique_roles(roles)
-        .join(films.select("film_id", "genre_id"), "film_id", "inner")
+        roles.join(films.select("film_id", "genre_id"), "film_id", "inner")
         .groupBy("genre_id")
         .agg(approx_distinct("actor_id", lg_k).alias("estimate"))
     )

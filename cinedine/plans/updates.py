@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cinedine.operators import changes, updates
 from cinedine.plans.reports import REPORTED_RESTAURANT_ID
 from cinedine.sources.catalogue import Catalogue
-from cinedine.sources.snapshots import write_snapshot
+from cinedine.sources.snapshots import cut_lineage, write_snapshot
+from cinedine.streaming.runtime import path_exists
 
 CAST_LIMIT, RAISE_PCT = 5, 5
 PRICE_LIMIT = 1000
@@ -131,11 +132,21 @@ FROM films f LEFT JOIN n USING (film_id) WHERE f.film_id IN (SELECT film_id FROM
 
 
 def audit_cost_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """The film cost audit log built from the change feed."""
-    log = changes.audit_cost_changes(Catalogue(spark, base).film_changes)
+    """The film cost audit log built from the change feed.
+
+    Given ``out``, the updates that its log doesn't hold yet are appended there
+    with the next ids; a feed that is applied again adds nothing.
+    """
+    feed = Catalogue(spark, base).film_changes
     if out:
-        write_snapshot(log, os.path.join(out, "cost_log.parquet"))
-    return log
+        path = os.path.join(out, "cost_log.parquet")
+        entries, start = changes.cost_log_entries(feed), 1
+        if path_exists(spark, path):
+            logged = spark.read.parquet(path)
+            entries = entries.join(logged.select("seq"), "seq", "left_anti")
+            start = (logged.agg(F.max("log_id")).first()[0] or 0) + 1
+        cut_lineage(changes.number_log(entries, start)).write.mode("append").parquet(path)
+    return changes.audit_cost_changes(feed)
 
 
 _AUDIT_SQL = """

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cinedine.operators import changes, guards, updates
@@ -22,6 +22,7 @@ from cinedine.operators.workflows import registration as rg
 from cinedine.sources.catalogue import Catalogue
 from cinedine.sources.snapshots import cut_lineage, scratch_dir, write_snapshot
 from cinedine.streaming.runtime import (
+    batch_folder,
     earlier_batches,
     path_exists,
     read_batches,
@@ -245,6 +246,10 @@ def checkout_stream(
     received so far and becomes the new base.  Each batch records its mode in
     a small metadata table, so a replayed batch makes the same choice and
     rewrites the same folders; no basket is ever invoiced twice.
+
+    ``invoices`` and ``invoice_lines`` hold the current invoices only.
+    :func:`read_checkout_stock` and :func:`read_baskets_left` give the stock and
+    the baskets as they now are.
     """
     out = _prepare(spark, out, "checkout-stream")
     received = _received(spark, out)
@@ -281,6 +286,12 @@ def checkout_stream(
             decisions = co.checkout_decisions(so_far, cat.people, cat.baskets, cat.restaurants, cat.menu_entries)
             stock = start_stock
             base_batch = batch_id
+            if previous is not None:  # what earlier batches invoiced is decided again
+                replaced = meta.where(F.col("batch_id").between(previous["base_batch"], batch_id - 1))
+                for row in replaced.select("batch_id").collect():
+                    for name in ("invoices", "invoice_lines"):
+                        rows = spark.read.parquet(batch_folder(roots[name], row["batch_id"]))
+                        write_batch(spark.createDataFrame([], rows.schema), roots[name], row["batch_id"])
         decisions = cut_lineage(decisions)
         write_batch(decisions, roots["decisions"], batch_id)
         write_batch(co.take_stock(stock, decisions, cat.baskets), roots["stock"], batch_id)
@@ -298,13 +309,28 @@ def checkout_stream(
     return read_checkout_decisions(spark, out)
 
 
+def _last_batch(spark: SparkSession, out: str) -> Row:
+    return spark.read.parquet(os.path.join(out, "meta")).orderBy(F.desc("batch_id")).first()
+
+
+def _current_decisions(spark: SparkSession, out: str) -> DataFrame:
+    decisions = spark.read.parquet(os.path.join(out, "decisions"))
+    return decisions.where(F.col("batch_id") >= _last_batch(spark, out)["base_batch"]).drop("batch_id")
+
+
 def read_checkout_decisions(spark: SparkSession, out: str) -> DataFrame:
     """The current checkout answers kept by :func:`checkout_stream`."""
-    meta = spark.read.parquet(os.path.join(out, "meta"))
-    last = meta.orderBy(F.desc("batch_id")).first()
-    decisions = spark.read.parquet(os.path.join(out, "decisions"))
-    current = decisions.where(F.col("batch_id") >= last["base_batch"]).drop("batch_id")
-    return co.checkout_answers(current)
+    return co.checkout_answers(_current_decisions(spark, out))
+
+
+def read_checkout_stock(spark: SparkSession, out: str) -> DataFrame:
+    """The stock that :func:`checkout_stream` has left: menu_id, food_id, stock."""
+    return spark.read.parquet(batch_folder(os.path.join(out, "stock"), _last_batch(spark, out)["batch_id"]))
+
+
+def read_baskets_left(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """The baskets that :func:`checkout_stream` has not invoiced."""
+    return co.baskets_left(_current_decisions(spark, out), Catalogue(spark, base).baskets)
 
 
 def register_films_stream(

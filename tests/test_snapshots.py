@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinedine.operators import changes
 from cinedine.plans import integrity, updates, workflows
@@ -90,3 +91,15 @@ def test_registration_snapshots_add_admitted_films(spark, tmp_path):
     assert roles.count() == cat.roles.count() + admitted.count()
     studios = spark.read.parquet(str(tmp_path / "studios.parquet"))
     assert studios.select("studio_id").distinct().count() == studios.count()
+
+
+def test_cost_log_keeps_earlier_feeds(spark, tmp_path):
+    base, out, half = data_dir("sf0.001"), str(tmp_path / "log"), str(tmp_path / "half")
+    feed = Catalogue(spark, base).film_changes
+    middle = feed.agg(F.expr("percentile(seq, 0.5)")).first()[0]
+    feed.where(F.col("seq") <= middle).write.parquet(os.path.join(half, "film_changes.parquet"))
+    for folder in (half, base, base):
+        updates.audit_cost_changes(spark, folder, out)
+    got = spark.read.parquet(os.path.join(out, "cost_log.parquet"))
+    want = updates.audit_cost_changes(spark, base)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

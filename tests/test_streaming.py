@@ -71,11 +71,14 @@ def test_delete_guard_stream_ignores_batch_boundaries(spark, split_catalogue, tm
 
 def test_checkout_stream_equals_batch(spark, split_catalogue, tmp_path):
     cat = Catalogue(spark, split_catalogue)
-    got = jobs.checkout_stream(spark, split_catalogue, str(tmp_path / "c"), max_files_per_trigger=1)
-    want = co.checkout_answers(
-        co.checkout_decisions(cat.requests, cat.people, cat.baskets, cat.restaurants, cat.menu_entries)
-    )
-    same(got, want)
+    out = str(tmp_path / "c")
+    got = jobs.checkout_stream(spark, split_catalogue, out, max_files_per_trigger=1)
+    decisions = co.checkout_decisions(cat.requests, cat.people, cat.baskets, cat.restaurants, cat.menu_entries)
+    same(got, co.checkout_answers(decisions))
+    same(spark.read.parquet(os.path.join(out, "invoices")).drop("batch_id"), co.invoices(decisions))
+    same(spark.read.parquet(os.path.join(out, "invoice_lines")).drop("batch_id"), co.invoice_lines(decisions, cat.baskets))
+    same(jobs.read_baskets_left(spark, split_catalogue, out), co.baskets_left(decisions, cat.baskets))
+    same(jobs.read_checkout_stock(spark, out), co.take_stock(co.food_stock(cat.menu_entries), decisions, cat.baskets))
 
 
 def test_refresh_stream_equals_batch(spark, split_catalogue, tmp_path):
