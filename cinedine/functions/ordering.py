@@ -11,6 +11,7 @@ deterministic, so a recomputed partition gets the same numbers.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,25 +132,29 @@ def max_before(
     value: str,
     out: str,
     width: int = DEFAULT_RANGE_WIDTH,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``out`` = the largest ``value`` among rows with a smaller ``order_by``.
+    """Add ``out`` = the largest ``value`` among rows with a smaller ``order_by`` in the same group.
 
     Null for the first row.  The running maximum inside a range is a window on
     that range; the maximum of all earlier ranges comes from the small table
-    of per-range maxima, read from the same shuffled rows.
+    of per-range maxima, read from the same shuffled rows.  A struct that
+    begins with the order column gives the latest value instead of the largest.
     """
+    keys = [*partition_by, _RANGE]
     ranged = _with_range(df, order_by, width)
-    window = Window.partitionBy(_RANGE)
+    window = Window.partitionBy(*keys)
     local = ranged.withColumn(
         "__local",
         F.max(value).over(window.orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)),
     ).withColumn("__range_max", F.max(value).over(window))
-    per_range = local.groupBy(_RANGE).agg(F.max("__range_max").alias("__range_max"))
-    earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    per_range = local.groupBy(*keys).agg(F.max("__range_max").alias("__range_max"))
+    earlier = Window.partitionBy(*partition_by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    names = [f"__k{i}" for i in range(len(keys))]
     prefix = per_range.select(
-        F.col(_RANGE).alias("__r"), F.max("__range_max").over(earlier).alias("__prefix")
+        *[F.col(k).alias(n) for k, n in zip(keys, names)], F.max("__range_max").over(earlier).alias("__prefix")
     )
-    joined = local.join(prefix, local[_RANGE] == prefix["__r"], "inner")
-    return joined.withColumn(out, F.greatest("__local", "__prefix")).drop(
-        _RANGE, "__r", "__local", "__prefix", "__range_max"
+    same = reduce(lambda a, b: a & b, [local[k].eqNullSafe(prefix[n]) for k, n in zip(keys, names)])
+    return local.join(prefix, same, "inner").withColumn(out, F.greatest("__local", "__prefix")).drop(
+        _RANGE, *names, "__local", "__prefix", "__range_max"
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,26 @@ def store_round(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settle(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` again and again until it changes no row.
+
+    ``step`` returns the rows anew, with a boolean column ``changed``.  Every round is
+    stored in the shared checkpoint folder and deleted when the next one is there.
+    """
+    spark = rows.sparkSession
+    folder = scratch_dir(spark, "rounds")
+    number = 0
+    rows.write.parquet(f"{folder}/0")
+    while True:
+        step(spark.read.parquet(f"{folder}/{number}")).write.parquet(f"{folder}/{number + 1}")
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number}")
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        number += 1
+        current = spark.read.parquet(f"{folder}/{number}")
+        if not current.where("changed").head(1):
+            return current.drop("changed")
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a complete Parquet table at ``path``.
 

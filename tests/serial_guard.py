@@ -18,7 +18,8 @@ def serial_guard(requests: pd.DataFrame, screenings: pd.DataFrame, lo: int = 1,
     out = []
     for r in reqs.itertuples(index=False):
         p = r.screening
-        if p is None or p["screening_id"] is None or p["op"] not in ("delete", "insert", "update"):
+        no_film = p is not None and p["op"] != "delete" and pd.isna(p["film_id"])
+        if p is None or p["screening_id"] is None or p["op"] not in ("delete", "insert", "update") or no_film:
             out.append((r.seq, None if p is None else p["op"], None if p is None else p["screening_id"],
                         "refused", "invalid_request"))
             continue
@@ -37,7 +38,7 @@ def serial_guard(requests: pd.DataFrame, screenings: pd.DataFrame, lo: int = 1,
         elif op == "insert":
             if sid in where:
                 reason = "duplicate_key"
-            elif counts.get(t, 0) >= hi:
+            elif t is not None and counts.get(t, 0) >= hi:
                 reason = "day_full"
             else:
                 where[sid] = t
@@ -47,7 +48,7 @@ def serial_guard(requests: pd.DataFrame, screenings: pd.DataFrame, lo: int = 1,
                 reason = "unknown_screening"
             elif where[sid] == t:
                 pass
-            elif counts.get(t, 0) >= hi:
+            elif t is not None and counts.get(t, 0) >= hi:
                 reason = "day_full"
             elif where[sid] is None or counts.get(where[sid], 0) <= lo:
                 reason = "last_of_day"
