@@ -7,7 +7,7 @@ data (it may run backwards) and only used to flag late rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinedine.functions.expressions import cost_action
@@ -110,6 +110,39 @@ def apply_film_changes(films: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def film_version_history(feed: DataFrame) -> DataFrame:
+    """Which title and cost every film had from when to when.
+
+    Inserts and updates open a version.  A film whose first change is no insert
+    had a version before it, of unknown start.  A change takes effect at the
+    latest ``changed_at`` so far, so a late row never turns time back.
+    """
+    by_seq = Window.partitionBy("film_id").orderBy("seq")
+    so_far = by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = F.col("op") != "delete"
+    rows = (
+        unique_seq(feed)
+        .withColumn("start", F.max("changed_at").over(so_far))
+        .withColumn("end", F.lead("start").over(by_seq))
+        .withColumn("had_before", F.first("op").over(so_far) != "insert")
+        .withColumn("opened", F.count_if(opens).over(so_far))
+        .withColumn("is_first", F.row_number().over(by_seq) == 1)
+    )
+
+    def version(number: Column, seq: Column, image: str, start: Column, end: Column) -> Column:
+        return F.struct(
+            number.cast("int").alias("version"), seq.cast("long").alias("seq"), F.col(f"title_{image}").alias("title"),
+            F.col(f"cost_{image}").alias("cost"), start.cast("timestamp_ntz").alias("valid_from"), end.alias("valid_to"),
+        )
+
+    before = F.when(
+        F.col("is_first") & F.col("had_before"), version(F.lit(1), F.lit(None), "before", F.lit(None), F.col("start"))
+    )
+    number = F.col("opened") + F.col("had_before").cast("int")
+    own = F.when(opens, version(number, F.col("seq"), "after", F.col("start"), F.col("end")))
+    return rows.select("film_id", F.explode(F.array_compact(F.array(before, own))).alias("v")).select("film_id", "v.*")
+
+
 def flag_late(feed: DataFrame, time_column: str = "changed_at") -> DataFrame:
     """One row per distinct seq with ``late`` and ``lag_seconds``.
 

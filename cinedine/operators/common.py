@@ -6,15 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unique_screenings(screenings: DataFrame) -> DataFrame:
-    """One row per screening_id.
-
-    Rows with an equal screening_id are exact copies, so the id fixes the film
-    and the date.  The de-duplication is partial on the map side.
-    """
-    return screenings.dropDuplicates(["screening_id"])
-
-
 def screening_counts(screenings: DataFrame, name: str = "screenings") -> DataFrame:
     """Distinct screening ids per film_id (films absent from films included).
 

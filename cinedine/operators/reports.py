@@ -215,10 +215,9 @@ def least_screened_films(
     if scope not in ("all_time", "on_date"):
         raise ValueError("scope must be 'all_time' or 'on_date'")
     on_day = F.col("screening_date") == F.lit(_date(day))
-    # One pass over screenings gives both counts per film.
-    per_film = screenings.groupBy("film_id").agg(
-        F.count_distinct("screening_id").alias("all_time"),
-        F.count_distinct(F.when(on_day, F.col("screening_id"))).alias("on_date"),
+    counted_rows = screenings.where(on_day) if scope == "on_date" else screenings
+    per_film = counted_rows.groupBy("film_id").agg(
+        F.count_distinct("screening_id").alias("n"), F.bool_or(on_day).alias("on_day")
     )
     counted = (
         films.select("film_id", "title", "cost")
@@ -227,8 +226,8 @@ def least_screened_films(
             "film_id",
             "title",
             "cost",
-            F.coalesce(scope, F.lit(0)).alias("n"),
-            (F.coalesce("on_date", F.lit(0)) > 0).alias("screened_on_day"),
+            F.coalesce("n", F.lit(0)).alias("n"),
+            F.coalesce("on_day", F.lit(False)).alias("screened_on_day"),
         )
     )
     summary = counted.agg(

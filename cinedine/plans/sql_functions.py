@@ -33,6 +33,24 @@ def register_catalogue(spark: SparkSession, base: str) -> None:
     spark.sql(FILMS_BY_ACTOR_GENRE_FUNCTION)
 
 
+def registration_actor_films(spark: SparkSession, base: str) -> DataFrame:
+    """For every film registration, the films its actor already has in the requested genre."""
+    register_catalogue(spark, base)
+    return spark.sql("""
+        SELECT r.seq, found.* FROM
+        (SELECT DISTINCT seq, film.actor_name, film.genre_name FROM requests WHERE kind = 'film') r,
+        LATERAL films_by_actor_genre(r.actor_name, r.genre_name) found
+    """)
+
+
+REGISTRATION_ACTOR_FILMS_SQL = """
+WITH r AS (SELECT DISTINCT seq, film.actor_name AS actor_name, film.genre_name AS genre_name FROM requests WHERE kind = 'film')
+SELECT r.seq, f.title, f.cost, f.studio_id
+FROM r JOIN actors a ON a.actor_name = r.actor_name JOIN roles o ON o.actor_id = a.actor_id
+JOIN films f ON f.film_id = o.film_id JOIN genres g ON g.genre_id = f.genre_id AND g.genre_name = r.genre_name
+"""
+
+
 def films_by_actor_genre_sql(spark: SparkSession, base: str, actor_id: int = 1_000_000, genre: str = "Drama") -> DataFrame:
     """Call the table function for one actor's stored name and one genre."""
     register_catalogue(spark, base)

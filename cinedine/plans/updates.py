@@ -18,6 +18,7 @@ from cinedine.sources.snapshots import cut_lineage, write_snapshot
 from cinedine.streaming.runtime import path_exists
 
 CAST_LIMIT, RAISE_PCT = 5, 5
+RAISED_AT = "2026-12-31 00:00:00"
 PRICE_LIMIT = 1000
 DELETED_DRINK_VOLUME = 1000
 
@@ -44,6 +45,77 @@ FROM films f LEFT JOIN c USING (film_id)
 """
 
 
+def raise_costs_logged(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Raise film costs by cast size and log every film that is updated.
+
+    Given ``out``, the raised films and the whole cost log are written there.
+    """
+    cat = Catalogue(spark, base)
+    log = updates.cost_raise_log(cat.films, cat.roles, cat.film_changes, RAISED_AT, CAST_LIMIT, RAISE_PCT)
+    if out:
+        log = cut_lineage(log)
+        films = updates.films_after_cost_raise(cat.films, cat.roles, CAST_LIMIT, RAISE_PCT)
+        write_snapshot(films, os.path.join(out, "films.parquet"))
+        whole = changes.audit_cost_changes(cat.film_changes).unionByName(log, allowMissingColumns=True)
+        write_snapshot(whole, os.path.join(out, "cost_log.parquet"))
+    return log
+
+
+RAISE_COSTS_LOGGED_SQL = """
+WITH c AS (SELECT film_id FROM roles GROUP BY film_id HAVING count(DISTINCT actor_id) > 5),
+r AS (SELECT film_id, title, cost AS old_cost, CAST(CAST(cost AS HUGEINT) * 105 // 100 AS BIGINT) AS new_cost
+      FROM films WHERE film_id IN (SELECT film_id FROM c))
+SELECT CAST((SELECT count(DISTINCT seq) FROM film_changes WHERE op = 'update') + row_number() OVER (ORDER BY film_id)
+            AS BIGINT) AS log_id,
+       film_id, title, TIMESTAMP '2026-12-31 00:00:00' AS changed_at,
+       CASE WHEN old_cost > new_cost THEN 'koltseg csokkentese' ELSE 'koltseg novelese' END AS action, old_cost, new_cost
+FROM r
+"""
+
+
+def merge_duplicate_films(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge films registered more than once into the one registered first."""
+    cat = Catalogue(spark, base)
+    removed = cut_lineage(updates.duplicate_films(cat.films))
+    if out:
+        write_snapshot(cat.films.join(removed, "film_id", "left_anti"), os.path.join(out, "films.parquet"))
+        write_snapshot(updates.with_kept_films(cat.roles, removed).distinct(), os.path.join(out, "roles.parquet"))
+        write_snapshot(updates.with_kept_films(cat.screenings, removed), os.path.join(out, "screenings.parquet"))
+    return updates.duplicate_film_report(removed, cat.roles, cat.screenings)
+
+
+MERGE_DUPLICATE_FILMS_SQL = """
+WITH f AS (SELECT film_id, min(film_id) OVER (PARTITION BY regexp_replace(trim(lower(title)), ' +', ' ', 'g'),
+                                              release_year) AS kept_film_id
+           FROM films WHERE title IS NOT NULL AND release_year IS NOT NULL)
+SELECT DISTINCT film_id, kept_film_id,
+       (SELECT count(DISTINCT actor_id) FROM roles r WHERE r.film_id = f.film_id) AS actors,
+       (SELECT count(DISTINCT screening_id) FROM screenings s WHERE s.film_id = f.film_id) AS screenings
+FROM f WHERE film_id <> kept_film_id
+"""
+
+
+def film_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Title and cost of every film in the change feed, from when to when."""
+    return changes.film_version_history(Catalogue(spark, base).film_changes)
+
+
+FILM_VERSION_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM film_changes),
+e AS (SELECT *, max(changed_at) OVER w AS valid_from, row_number() OVER w AS k
+      FROM u WINDOW w AS (PARTITION BY film_id ORDER BY seq)),
+v AS (SELECT film_id, seq, title_after AS title, cost_after AS cost, valid_from,
+             lead(valid_from) OVER (PARTITION BY film_id ORDER BY seq) AS valid_to, op, seq AS place
+      FROM e
+      UNION ALL
+      SELECT film_id, NULL, title_before, cost_before, NULL, valid_from, 'before', seq - 0.5
+      FROM e WHERE k = 1 AND op <> 'insert')
+SELECT film_id, CAST(row_number() OVER (PARTITION BY film_id ORDER BY place) AS INTEGER) AS version,
+       seq, title, cost, valid_from, valid_to
+FROM v WHERE op <> 'delete'
+"""
+
+
 def score_popularity(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Score every film's popularity from its distinct screenings."""
     cat = Catalogue(spark, base)

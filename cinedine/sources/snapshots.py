@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    It is read from ``spark.checkpoint.dir``; a session that has none gets a
-    folder under the warehouse directory, which is what a local test uses.
+    It is read from ``spark.checkpoint.dir``, else chosen by :func:`default_folder`.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,12 +27,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = os.path.join(warehouse, "_checkpoints")
+        home = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration()).getHomeDirectory()
+        configured = default_folder(sc.master, spark.conf.get("spark.sql.warehouse.dir"), home.toString())
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def default_folder(master: str, warehouse: str, home: str) -> str:
+    """Where a session without ``spark.checkpoint.dir`` keeps intermediate tables.
+
+    A local session uses its warehouse.  A cluster needs a folder that all its
+    machines see: the user's ``home`` on the default file system, unless that is local.
+    """
+    if master == "local" or master.startswith("local["):
+        return os.path.join(warehouse, "_checkpoints")
+    if home.startswith("file:"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return os.path.join(home, ".cinedine")
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")

@@ -387,10 +387,12 @@ def request_queue_dedupe_stream(
     queue = stream_table(spark, base, "requests", max_files_per_trigger).dropDuplicates(["seq"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         for kind in REQUEST_KINDS:
             write_batch(batch.where(F.col("kind") == kind), os.path.join(out, kind), batch_id)
         others = batch.where(~F.col("kind").isin(*REQUEST_KINDS))
         write_batch(others, os.path.join(out, "other"), batch_id)
+        batch.unpersist()
 
     run_available(queue.writeStream.foreachBatch(sink), _ck(out), "request_queue_dedupe_stream")
     parts = [
