@@ -346,3 +346,35 @@ def studio_genre_cost_matrix(films: DataFrame, studios: DataFrame, genres: DataF
             tdiv(total, F.col("costed")).cast("long").alias("avg_cost"),
         )
     )
+
+
+def dish_suggestions(baskets: DataFrame, restaurants: DataFrame, menu_entries: DataFrame, k: int = 3) -> DataFrame:
+    """For every food on a menu, the ``k`` others that most often lie in the same basket.
+
+    Pairs are counted per restaurant before menus are looked up, so a restaurant
+    with many baskets is reduced where its baskets are read.  A food's pair with
+    itself counts the baskets that hold it.
+    """
+    foods = F.array_distinct(F.transform("lines", lambda line: line["food_id"]))
+    pairs = (
+        baskets.select("restaurant_id", foods.alias("foods"))
+        .select("restaurant_id", "foods", F.explode("foods").alias("food_id"))
+        .select("restaurant_id", "food_id", F.explode("foods").alias("suggested_food_id"))
+        .groupBy("restaurant_id", "food_id", "suggested_food_id").agg(F.count("*").alias("n"))
+    )
+    listed = food_entries(menu_entries).select("menu_id", "food_id")
+    together = (
+        pairs.join(restaurants.select("restaurant_id", "menu_id"), "restaurant_id")
+        .groupBy("menu_id", "food_id", "suggested_food_id").agg(F.sum("n").alias("together"))
+        .join(listed, ["menu_id", "food_id"], "left_semi")
+        .join(listed.withColumnRenamed("food_id", "suggested_food_id"), ["menu_id", "suggested_food_id"], "left_semi")
+    )
+    food = Window.partitionBy("menu_id", "food_id")
+    own = F.max(F.when(F.col("food_id") == F.col("suggested_food_id"), F.col("together"))).over(food)
+    best = food.orderBy(F.desc("together"), "suggested_food_id")
+    return (
+        together.withColumn("share", F.col("together") / own)
+        .where("food_id != suggested_food_id")
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        .select("menu_id", "food_id", "rank", "suggested_food_id", "together", "share")
+    )

@@ -269,3 +269,27 @@ SELECT c.studio_id, c.genre_id, s.studio_name, g.genre_name, CAST(c.films AS BIG
        CAST(CASE WHEN c.costed > 0 THEN c.total // c.costed END AS BIGINT) AS avg_cost
 FROM c LEFT JOIN studios s ON s.studio_id = c.studio_id LEFT JOIN genres g ON g.genre_id = c.genre_id
 """
+
+
+def dish_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """The three dishes most often ordered together with each dish of a menu."""
+    cat = Catalogue(spark, base)
+    return ops.dish_suggestions(cat.baskets, cat.restaurants, cat.menu_entries)
+
+
+DISH_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT menu_id, entry_id AS food_id FROM menu_entries WHERE kind = 'food'),
+b AS (SELECT DISTINCT x.basket_id, r.menu_id, x.food_id
+      FROM (SELECT basket_id, restaurant_id, unnest(lines).food_id AS food_id FROM baskets) x
+      JOIN restaurants r ON r.restaurant_id = x.restaurant_id
+      JOIN f ON f.menu_id = r.menu_id AND f.food_id = x.food_id),
+n AS (SELECT menu_id, food_id, count(*) AS baskets FROM b GROUP BY ALL),
+p AS (SELECT a.menu_id, a.food_id, o.food_id AS suggested_food_id, count(*) AS together
+      FROM b a JOIN b o ON o.basket_id = a.basket_id AND o.food_id <> a.food_id GROUP BY ALL)
+SELECT p.menu_id, p.food_id,
+       CAST(row_number() OVER (PARTITION BY p.menu_id, p.food_id ORDER BY together DESC, suggested_food_id) AS INTEGER)
+         AS rank,
+       suggested_food_id, together, together / n.baskets AS share
+FROM p JOIN n ON n.menu_id = p.menu_id AND n.food_id = p.food_id
+QUALIFY rank <= 3
+"""

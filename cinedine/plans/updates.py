@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinedine.operators import changes, updates
+from cinedine.operators.tables import add_column, in_range
 from cinedine.plans.reports import REPORTED_RESTAURANT_ID
-from cinedine.sources.catalogue import Catalogue
+from cinedine.sources.catalogue import SCHEMAS, Catalogue
 from cinedine.sources.snapshots import cut_lineage, write_snapshot
 from cinedine.streaming.runtime import path_exists
 
@@ -331,3 +332,24 @@ SELECT CAST(changed_at AS DATE) AS change_date, CAST(count(*) AS BIGINT) AS chan
          AS max_lag_seconds
 FROM w GROUP BY CAST(changed_at AS DATE)
 """
+
+
+def add_popularity_column(films: DataFrame, out: str | None = None) -> DataFrame:
+    """Upgrade a films table that has no popularity yet: every film starts at 0.
+
+    Given ``out``, the upgraded table is written there; :func:`add_films` adds to it.
+    """
+    upgraded = add_column(films, "popularity", 0, "int")
+    if out:
+        write_snapshot(upgraded, os.path.join(out, "films.parquet"))
+    return upgraded
+
+
+def add_films(rows: DataFrame, out: str) -> None:
+    """Add films to the table in ``out``, all of them or none.
+
+    Films without a popularity column get 0; one outside 0 to 5 refuses the write.
+    """
+    columns = [F.col(f.name).cast(f.dataType) for f in SCHEMAS["films"]]
+    checked = in_range(rows, "popularity", 0, 0, 5).select(columns)
+    checked.write.mode("append").parquet(os.path.join(out, "films.parquet"))

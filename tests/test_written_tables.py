@@ -101,3 +101,18 @@ def test_intermediate_tables_need_a_shared_folder():
     assert default_folder("yarn", "/data/warehouse", "hdfs://store/user/me") == "hdfs://store/user/me/.cinedine"
     with pytest.raises(ValueError):
         default_folder("yarn", "/data/warehouse", "file:/home/me")
+
+
+def test_films_get_a_popularity_with_default_and_range(spark, tmp_path):
+    old = "film_id long, title string, cost long, release_year int, studio_id long, genre_id long"
+    row = lambda film_id: (film_id, "Film", 1, 2026, 1, 1)
+    out = str(tmp_path)
+    updates.add_popularity_column(spark.createDataFrame([row(1)], old), out)
+    updates.add_films(spark.createDataFrame([row(2)], old), out)
+    new = old + ", popularity int"
+    updates.add_films(spark.createDataFrame([(*row(3), 5), (*row(4), None)], new), out)
+    for wrong in (-1, 6):
+        with pytest.raises(Exception, match="between 0 and 5"):
+            updates.add_films(spark.createDataFrame([(*row(5), 3), (*row(6), wrong)], new), out)
+    films = spark.read.parquet(str(tmp_path / "films.parquet"))
+    assert sorted((r.film_id, r.popularity) for r in films.collect()) == [(1, 0), (2, 0), (3, 5), (4, None)]
