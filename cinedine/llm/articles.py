@@ -30,12 +30,14 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ASIDE = frozenset("nav footer aside form menu button dialog header".split())
 ARTICLE = frozenset(("article", "main"))
 
-# Words in class, id or role that mark what stands beside an article.
+# Words in class, id or role that mark what stands beside an article.  A header
+# is only known by the whole name, as articles have headers too.
 BESIDE = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|nav\w*|menu|"
-    r"breadcrumbs?|sidebar|footer|masthead|comments?|replies|related|share|sharing|social|subscribe|newsletter|"
-    r"login|search|complementary|contentinfo)(?:$|[\s_-])"
+    r"breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|related|share|sharing|social|subscribe|newsletter|"
+    r"login|search|complementary|contentinfo|(?:site|page|top)[_-]?header)(?:$|[\s_-])|(?:^|\s)header(?:$|\s)"
 )
+CAPITAL = re.compile("(?<=[a-z])(?=[A-Z])")
 
 # Lines in a window, and the share of the largest sum at which text surges or dives.
 WINDOW = 3
@@ -55,15 +57,16 @@ def lines(page: str) -> list[Line]:
     parts: list[str] = []
     linked = 0
     open_tags: list[tuple[str, bool]] = []  # blocks that are open, and whether they stand beside the article
-    in_article = links = 0
-    beside = 0
+    in_article = links = beside = 0
+    seen_article = beside_paragraph = False
 
     def end() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            weight = 0 if beside or 2 * linked > len(text) else len(text)
-            out.append(Line(text, weight, beside > 0, in_article > 0))
+            aside = beside > 0 or beside_paragraph
+            weight = 0 if aside or 2 * linked > len(text) else len(text)
+            out.append(Line(text, weight, aside, in_article > 0))
         parts.clear()
         linked = 0
 
@@ -87,8 +90,10 @@ def lines(page: str) -> list[Line]:
         end()
         if name in VOID:
             continue
-        if name in ARTICLE and not closes and not in_article:
-            open_tags, beside = [], 0  # what was left open before doesn't reach into the article
+        beside_paragraph = False  # any block ends a paragraph
+        first_article = name in ARTICLE and not closes and not seen_article
+        if first_article:
+            open_tags, beside, seen_article = [], 0, True  # what was left open before doesn't reach into the article
         if closes:
             while any(n == name for n, _ in open_tags):
                 closed, was = open_tags.pop()
@@ -96,13 +101,16 @@ def lines(page: str) -> list[Line]:
                 in_article -= closed in ARTICLE
                 if closed == name:
                     break
-        elif name != "p":  # paragraphs are often left open
-            marked = " ".join(m.strip("\"'") for m in NAMES.findall(tag[3]))
-            aside = name in ASIDE and not (name == "header" and in_article) or bool(BESIDE.search(marked))
-            aside = aside and name not in ("html", "body", *ARTICLE)
-            open_tags.append((name, aside))
-            beside += aside
-            in_article += name in ARTICLE
+            continue
+        marked = " ".join(CAPITAL.sub("-", m.strip("\"'")) for m in NAMES.findall(tag[3]))
+        aside = name in ASIDE and not (name == "header" and in_article) or bool(BESIDE.search(marked))
+        if name == "p":  # paragraphs are often left open
+            beside_paragraph = aside
+            continue
+        aside = aside and name not in ("html", "body") and not first_article
+        open_tags.append((name, aside))
+        beside += aside
+        in_article += name in ARTICLE
     add(page[at:])
     end()
     return out

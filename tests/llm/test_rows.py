@@ -106,6 +106,16 @@ def test_articles(spark):
     assert got[3] == got[4] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='header'><h1>Site</h1>{aside}</div><div id=content>{body}</div><div id=comments><p>{aside}</div>",
+    "<main class='has-sidebar'><article>{body}</article><section id=comments><article>{aside}</article></section></main>",
+    "<p class='cookie-notice'>{aside}</p><div>{body}</div><p class=ad>{aside}<br>{aside}</p><p id=siteFooter>{aside}",
+])
+def test_articles_end_where_comments_and_notices_begin(page):
+    body, aside = f"<h1>Fox</h1><p>{PROSE}<p>Short.<p>{PROSE}", "I liked this story and hope to read many more of them here soon."
+    assert articles.main_text(page.format(body=body, aside=aside)) == f"Fox {PROSE}Short. {PROSE}".replace("\n", " ").strip()
+
+
 def pages_clash():
     from pyspark.sql import functions as F
 
