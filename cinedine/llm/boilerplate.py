@@ -1,7 +1,8 @@
 """Lines that many sites share.
 
 A line is boilerplate if it stands on many different sites; how often one site
-repeats it doesn't matter.  HyperLogLog sketches of the sites of every line are
+repeats it doesn't matter.  Short lines can meet by chance or custom, so they
+need more sites than long ones, which are copied.  HyperLogLog sketches of the sites of every line are
 merged by aggregation.  Only lines whose estimate is near the threshold get an
 exact distinct count.
 """
@@ -11,19 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinedine.llm.text import WORD, bind
+from cinedine.llm.text import WORD, count_words
 from cinedine.sources.snapshots import cut_lineage
 
 # Size of the sketches (2**LOG_SIZE registers) and their relative error.
 LOG_SIZE = 8
 ERROR = 1.04 / 2 ** (LOG_SIZE / 2)
 
+# Words from which a line is long.
+LONG = 50
 
-def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes of the lines that stand on at least ``min_sites`` sites.
 
-    ``lines`` has ``line`` (a hash), ``site`` and ``owner``; a null site is no
-    site.  Returns ``line, sites, owner`` with the smallest owner; ``sites`` is
+def shared_lines(lines: DataFrame) -> DataFrame:
+    """Hashes of the lines that stand on at least as many sites as they need.
+
+    ``lines`` has ``line`` (a hash), ``needed`` (the same number of sites wherever
+    the line stands), ``site`` and ``owner``; a null site is no site.  Returns ``line, sites, owner`` with the smallest owner; ``sites`` is
     exact near the threshold and an estimate far above it.
     """
     estimated = cut_lineage(
@@ -31,22 +35,27 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", LOG_SIZE)).alias("sites"),
             F.min("owner").alias("owner"),
+            F.min("needed").alias("needed"),
         )
-        .where(F.col("sites") >= min_sites * (1 - 4 * ERROR))
+        .where(F.col("sites") >= F.col("needed") * (1 - 4 * ERROR))
     )
-    sure = F.col("sites") > min_sites * (1 + 4 * ERROR)
-    near = estimated.where(~sure).select("line", "owner")
+    sure = F.col("sites") > F.col("needed") * (1 + 4 * ERROR)
+    near = estimated.where(~sure).select("line", "owner", "needed")
     exact = (
         lines.join(near.select("line"), "line", "left_semi")
         .groupBy("line").agg(F.count_distinct("site").alias("sites"))
-        .where(F.col("sites") >= min_sites)
     )
-    return estimated.where(sure).unionByName(exact.join(near, "line").select("line", "sites", "owner"))
+    counted = exact.join(near, "line").where(F.col("sites") >= F.col("needed"))
+    return estimated.where(sure).unionByName(counted).select("line", "sites", "owner")
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, site: str = "source", min_sites: int = 10, min_sites_long: int = 2
+) -> DataFrame:
     """Documents without the lines that at least ``min_sites`` sites share.
 
+    For lines of ``LONG`` words or more, ``min_sites_long`` sites are enough.
+
     The document of smallest ``doc_id`` that has such a line keeps it, so that
     no text is lost altogether, for example where many sites copy one document.
     Lines are compared without the white space around them; blank lines stay.
@@ -60,14 +69,16 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     owner = F.struct(F.coalesce("doc_id", text_hash).alias("id"), text_hash.alias("hash"))
     line_hash = lambda line: F.xxhash64(F.trim(line))
     full = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD))
+    needed = lambda line: F.when(count_words(line) >= LONG, min(min_sites, min_sites_long)).otherwise(min_sites)
+    keyed = F.transform(full, lambda line: F.struct(line_hash(line).alias("line"), needed(line).alias("needed")))
     lines = cut_lineage(
         docs.select(
-            F.explode(F.array_distinct(F.transform(full, line_hash))).alias("line"),
+            F.inline(F.array_distinct(keyed)),
             F.col(site).cast("string").alias("site"),
             owner.alias("owner"),
         )
     )
-    found = shared_lines(lines, min_sites).select("line", F.col("owner").alias("keeper"))
+    found = shared_lines(lines).select("line", F.col("owner").alias("keeper"))
     removed = (
         lines.join(found, "line").where("owner != keeper")
         .groupBy("owner").agg(F.collect_set("line").alias("removed"))

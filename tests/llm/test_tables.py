@@ -112,6 +112,14 @@ def test_shared_lines_stay_once(spark):
     assert boilerplate.remove_boilerplate(_docs(spark, texts), min_sites=2).exceptAll(_docs(spark, texts)).count() == 0
 
 
+def test_long_lines_are_shared_from_two_sites_on(spark):
+    long, short = (" ".join(_prose(random.Random(4), n)) for n in (50, 49))
+    texts = [f"{long}\n{short}\nend {i}" for i in range(4)] + [f"{long} once\nend"] * 2
+    cleaned = boilerplate.remove_boilerplate(_docs(spark, texts, ["a", "a", "b", "b", "c", "c"]))
+    got = {r.doc_id: r.text for r in cleaned.collect()}
+    assert got == {i: t if i in (0, 4, 5) else f"{short}\nend {i}" for i, t in enumerate(texts)}
+
+
 def test_revisits(spark):
     at = lambda day, hour=0: dt.datetime(2026, 1, day, hour)
     old, new = {"ETag": '"1"', "Content-Type": "text/html", "Date": "a"}, {"ETag": '"2"', "Content-Type": "text/plain"}
