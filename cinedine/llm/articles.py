@@ -17,8 +17,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# What is no text at all, up to its end tag or else the end of the page.
-UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|iframe|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)")
+# Tags that an open svg or select can't hold, so that it ends there.
+CONTENT = (
+    r"/?(?:address|article|aside|b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|fieldset|figure|footer|form|h[1-6]|"
+    r"header|hr|i|img|li|main|nav|ol|p|pre|s|section|small|span|strong|sub|sup|table|tbody|td|th|tr|u|ul)(?=[\s/>])"
+)
+# What is no text at all.  As in browsers, comments and elements of raw text reach
+# to the end of the page if nothing ends them; an svg can close itself.
+UNSEEN = re.compile(
+    r"(?is)<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(script|style|noscript|template|iframe|textarea|title(?![^>]*/>))(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    r"|<svg(?=[\s/>])[^>]*(?:(?<=/)>|>(?:[^<]++|<foreignobject(?=[\s>]).*?(?:</foreignobject\s*>|(?=</svg)|\Z)"
+    rf"|<(?!/svg\b|{CONTENT}))*+(?:</svg\s*>)?)"
+    rf"|<select(?=[\s/>])[^>]*>(?:[^<]++|<(?!/select\b|{CONTENT}))*+(?:</select\s*>)?"
+)
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"<]*"|'[^'<]*'|[^"'<>])*)>|<[!?/][^<>]*>""")
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 
@@ -107,7 +119,7 @@ def lines(page: str) -> list[Line]:
         if name == "p":  # paragraphs are often left open
             beside_paragraph = aside
             continue
-        aside = aside and name not in ("html", "body") and not first_article
+        aside = aside and name not in ("html", "head", "body") and not first_article
         open_tags.append((name, aside))
         beside += aside
         in_article += name in ARTICLE

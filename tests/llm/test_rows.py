@@ -116,6 +116,20 @@ def test_articles_end_where_comments_and_notices_begin(page):
     assert articles.main_text(page.format(body=body, aside=aside)) == f"Fox {PROSE}Short. {PROSE}".replace("\n", " ").strip()
 
 
+@pytest.mark.parametrize("start", [
+    "<head><title>no</title><body>",
+    "<head><meta charset=utf-8><title>no</title>",
+    "<svg width='1'/>",
+    "<svg><title/><style/><path d='M0'/></svg>",
+    "<svg><foreignObject><p>no</p></foreignObject></svg>",
+    "<svg><text>no</text>",
+    "<select><option>no",
+    "<svg-icon></svg-icon><!-->",
+])
+def test_articles_after_tags_without_an_end(start):
+    assert articles.main_text(f"{start}<p>{PROSE}</p><script>no<p>no") == PROSE.strip()
+
+
 def pages_clash():
     from pyspark.sql import functions as F
 
