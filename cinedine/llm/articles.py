@@ -51,9 +51,11 @@ BESIDE = re.compile(
 )
 CAPITAL = re.compile("(?<=[a-z])(?=[A-Z])")
 
-# Lines in a window, and the share of the largest sum at which text surges or dives.
+# Lines in a window, and the sum at which text surges or dives: a share of the
+# largest sum, but no more than a printed line, however long the longest block is.
 WINDOW = 3
 SURGE = 0.1
+PRINTED = 80
 
 
 class Line(NamedTuple):
@@ -134,7 +136,8 @@ def main_text(page: str | None) -> str:
     weights = [x.weight for x in found]
     sums = [sum(weights[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1]) for i in range(len(found))]
     marked = [i for i, x in enumerate(found) if x.article and not x.beside]
-    high = marked or [i for i, s in enumerate(sums) if s and s >= SURGE * max(sums) and weights[i]]
+    bound = min(PRINTED, SURGE * max(sums, default=0))
+    high = marked or [i for i, s in enumerate(sums) if s and s >= bound and weights[i]]
     if not high:
         return ""
     between = found[high[0] : high[-1] + 1]

@@ -130,6 +130,12 @@ def test_articles_after_tags_without_an_end(start):
     assert articles.main_text(f"{start}<p>{PROSE}</p><script>no<p>no") == PROSE.strip()
 
 
+def test_articles_keep_paragraphs_around_long_blocks():
+    short, long = [PROSE.strip() * 3] * 5, [PROSE.strip() * 200] * 2
+    blocks = short + long + short
+    assert articles.main_text("".join(f"<p>{b}</p>" for b in blocks)) == " ".join(blocks)
+
+
 def pages_clash():
     from pyspark.sql import functions as F
 
