@@ -3,8 +3,8 @@
 The markup is stripped and every block of text becomes a line.  Text lengths are
 summed over a sliding window of lines.  Where the sums surge the article begins,
 where they dive it ends, and the text between is kept.  Links and blocks that
-their markup marks as menus, adverts and the like weigh nothing; a page that
-marks its article sets the two points itself.
+their markup marks as menus, adverts and the like weigh nothing; lines that it
+marks as article weigh more, so that short ones count too.
 """
 
 from __future__ import annotations
@@ -71,6 +71,7 @@ def lines(page: str) -> list[Line]:
     parts: list[str] = []
     linked = 0
     open_tags: list[tuple[str, bool]] = []  # blocks that are open, and whether they stand beside the article
+    around: tuple[list[tuple[str, bool]], int] | None = None  # the same around the first article, and how many do
     in_article = links = beside = 0
     seen_article = beside_paragraph = False
 
@@ -107,6 +108,7 @@ def lines(page: str) -> list[Line]:
         beside_paragraph = False  # any block ends a paragraph
         first_article = name in ARTICLE and not closes and not seen_article
         if first_article:
+            around = open_tags, beside
             open_tags, beside, seen_article = [], 0, True  # what was left open before doesn't reach into the article
         if closes:
             while any(n == name for n, _ in open_tags):
@@ -115,6 +117,8 @@ def lines(page: str) -> list[Line]:
                 in_article -= closed in ARTICLE
                 if closed == name:
                     break
+            if around and not open_tags and not in_article:
+                (open_tags, beside), around = around, None
             continue
         marked = " ".join(CAPITAL.sub("-", m.strip("\"'")) for m in NAMES.findall(tag[3]))
         aside = name in ASIDE and not (name == "header" and in_article) or bool(BESIDE.search(marked))
@@ -131,13 +135,21 @@ def lines(page: str) -> list[Line]:
 
 
 def main_text(page: str | None) -> str:
-    """The text between the surge and the dive, its blocks joined by spaces."""
+    """The text between the surge and the dive, its blocks joined by spaces.
+
+    A window doesn't reach across the border of a marked article: what stands
+    outside counts by its own length.
+    """
     found = lines(page or "")
-    weights = [x.weight for x in found]
-    sums = [sum(weights[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1]) for i in range(len(found))]
-    marked = [i for i, x in enumerate(found) if x.article and not x.beside]
+
+    def near(i: int) -> int:
+        window = found[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1]
+        return sum(x.weight for x in window if x.article == found[i].article)
+
+    marked = [x.article and not x.beside for x in found]
+    sums = [near(i) + PRINTED * marked[i] for i in range(len(found))]
     bound = min(PRINTED, SURGE * max(sums, default=0))
-    high = marked or [i for i, s in enumerate(sums) if s and s >= bound and weights[i]]
+    high = [i for i, x in enumerate(found) if sums[i] >= bound and (x.weight or marked[i])]
     if not high:
         return ""
     between = found[high[0] : high[-1] + 1]

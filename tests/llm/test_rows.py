@@ -136,6 +136,21 @@ def test_articles_keep_paragraphs_around_long_blocks():
     assert articles.main_text("".join(f"<p>{b}</p>" for b in blocks)) == " ".join(blocks)
 
 
+@pytest.mark.parametrize("page", [
+    "<article>Read more foxes.</article><div>{body}</div>",
+    "<div>{body}</div><div class=sidebar><article>Read more foxes.</article><p>{body}</div>",
+])
+def test_articles_keep_text_beside_a_marked_teaser(page):
+    body = f"<p>{PROSE}<p>{PROSE}"
+    got = articles.main_text(page.format(body=body))
+    assert got.replace("Read more foxes.", "").strip() == f"{PROSE}{PROSE}".replace("\n", " ").strip()
+
+
+def test_articles_leave_out_short_lines_around_a_marked_article():
+    page = f"<div>Edition 7</div><article><h1>Fox</h1><p>{PROSE}<p>End.</article><div>Imprint</div>"
+    assert articles.main_text(page) == f"Fox {PROSE.strip()} End."
+
+
 def pages_clash():
     from pyspark.sql import functions as F
 
