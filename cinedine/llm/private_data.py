@@ -24,8 +24,15 @@ PATTERNS = {
     "card": r"(?=(?:[0-9][\x20-]?){12}[0-9])[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "local_phone": r"(?<![0-9+.\x20()-])\(?0[0-9]{1,4}\)?[\x20/-][0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9])",
 }
+# A local number is no part of a longer one, so longer ones are read whole and
+# then not confirmed; four groups of four digits are a card.
+PATTERNS["local_phone"] = "|".join((
+    r"(?<![0-9+.()-])(?!(?:[0-9]{4}[\x20-]){3}[0-9]{4})\(?0[0-9]{1,4}\)?[\x20/-][0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9])",
+    PATTERNS["phone"],
+    PATTERNS["card"],
+    PATTERNS["iban"],
+))
 
 # A text without this can hold no match, and is not searched.
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
@@ -89,7 +96,7 @@ CONFIRMED: dict[str, Callable[[Column], Column]] = {
     "card": lambda m: bind(_digits(m), lambda d: F.when(F.length(d).between(13, 19), luhn(d)).otherwise(False)),
     "phone": lambda m: F.length(_digits(m)).between(9, 15),
     "iban": lambda m: mod_97(F.replace(m, F.lit(" "))),
-    "local_phone": lambda m: F.length(_digits(m)).between(9, 12),
+    "local_phone": lambda m: m.rlike("^[(0]") & F.length(_digits(m)).between(9, 12),
 }
 
 

@@ -76,6 +76,22 @@ def test_private_spans(docs):
         assert any(s.kind == "iban" for s in row.spans) == (row.doc_id == 9)
 
 
+def test_context_decides_on_local_phone_numbers(spark):
+    # Made up for the test: no real numbers.
+    texts = {
+        "Phone: 030 1234567": ["030 1234567"],
+        "Tel:030 1234567 0171 2345678 or (040) 765-4321": ["030 1234567", "0171 2345678", "(040) 765-4321"],
+        "Part 030 1234567": [],
+        "call +1 (017) 555-7713": [],
+        "call, card 4111 0111 1111 1112 or 0111 2222 3333 4444": [],
+        "call, iban MT84 MALT 0110 0001 2345 MTLC AST0 01S": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in private_data.private_spans(rows).collect():
+        text = list(texts)[row.doc_id]
+        assert [text[s.start : s.end] for s in row.spans if s.kind == "local_phone"] == texts[text]
+
+
 def test_long_runs_are_searched_in_linear_time(docs):
     assert private_data.private_spans(docs.where("doc_id = 10")).first().spans == []
 
