@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedine.llm import articles, boilerplate, leaks, mixing, near_copies, private_data, quality, tokens, toxicity
+from cinedine.llm import articles, boilerplate, clusters, leaks, mixing, near_copies, private_data, quality, tokens, toxicity
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -94,3 +94,10 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
 def page_articles(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page."""
     return articles.extract_articles(read(spark, base, "pages"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with a digest of its centroid."""
+    found = clusters.with_inertia(clusters.cluster_vectors(read(spark, base, "embeddings"), clusters=16, rounds=3))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
