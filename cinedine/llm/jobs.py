@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedine.llm import articles, boilerplate, clusters, leaks, mixing, near_copies, private_data, quality, tokens, toxicity
+from cinedine.llm import articles, boilerplate, clusters, leaks, mixing, near_copies, private_data, quality, shingle_join, tokens, toxicity
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -101,3 +101,8 @@ def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
     found = clusters.with_inertia(clusters.cluster_vectors(read(spark, base, "embeddings"), clusters=16, rounds=3))
     digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256)
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def similar_text_components(spark: SparkSession, base: str) -> DataFrame:
+    """How many five-word shingles every document has, and the component of similar texts it is in."""
+    return shingle_join.similar_text_groups(read(spark, base, "documents"), words=5, percent=80)

@@ -60,10 +60,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every word of the texts, and where each text's words begin."""
+def word_hashes(texts: list[bytes], values: np.ndarray = VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word of the texts, and where each text's words begin.
+
+    ``values`` has a number per byte, 0 for those that part words.
+    """
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-    values = VALUES[data]
+    values = values[data]
     edges = np.flatnonzero(np.diff((values != 0).astype(np.int8), prepend=np.int8(0)))
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _power(len(data), PRIME))])
@@ -72,7 +75,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, begins)
 
 
-def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
+def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash for the ``size`` words from each word on, as far as there are so many."""
     n = len(hashes) - size + 1
     out = np.full(max(n, 0), size, np.uint64)
@@ -86,7 +89,7 @@ def winnow(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     ``owner`` numbers the text of each word; no window spans two texts.
     """
-    grams = _grams(hashes, GRAM)
+    grams = gram_hashes(hashes, GRAM)
     n = len(hashes) - WINDOW + 1
     if n <= 0:
         return np.zeros(0, np.int64), grams[:0]
@@ -113,7 +116,7 @@ def _prints(hashes: np.ndarray, begins: np.ndarray, sizes: set[int], passes=None
         if size == WINDOW:
             places, grams = winnow(hashes, owner)
         else:
-            grams = _grams(hashes, size)
+            grams = gram_hashes(hashes, size)
             places = np.flatnonzero(owner[: len(grams)] == owner[size - 1 :]) if len(grams) else np.zeros(0, np.int64)
             grams = grams[places]
         if passes is not None:
@@ -129,7 +132,7 @@ def _prints(hashes: np.ndarray, begins: np.ndarray, sizes: set[int], passes=None
             yield text, size, gram, place - low, before, after
 
 
-def _chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+def chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
     first, size = 0, 0
     for i, text in enumerate(texts):
         if size + len(text) > CHUNK and i > first:
@@ -202,7 +205,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         for batch in batches:
             ids, marks = batch["doc_id"].tolist(), batch["text_hash"].tolist()
             texts = [(t or "").encode() for t in batch["text"]]
-            for first, chunk in _chunks(texts):
+            for first, chunk in chunks(texts):
                 hashes, begins = word_hashes(chunk)
                 counts = np.diff(begins).tolist()
                 # one row of size 0 stands for the document itself
