@@ -8,10 +8,9 @@ lists the sets under those.  Two relations between sets save most of the work:
 * Sets that have the shingle of a list in the same place and are of the same
   size can share equally much with others, so they are let through or skipped
   as one block.
-* A set that is linked to another, its leader, differs from it in a few
-  shingles only.  What the leader shares with a third set, give or take those,
-  tells what the set itself shares with it.  Only where that leaves a doubt are
-  two sets compared.
+* Sets of one list are often much alike.  What a set shares with all others is
+  then derived from what the set before it shares, by the few shingles in which
+  the two differ.
 """
 
 from __future__ import annotations
@@ -35,18 +34,21 @@ from cinedine.sources.snapshots import store_round
 SPACED = np.where(VALUES == 0, np.random.default_rng(12).integers(1, 1 << 63, 256, dtype=np.uint64), VALUES)
 SPACED[[9, 10, 11, 12, 13, 32]] = 0
 
-# Sets from which a shingle may count as common, and bits of the filter that
-# tells common shingles: 8 MB, however many there are.
-COMMON = 3
+# Bits of the filters that tell repeated and common shingles: 8 MB each, however
+# many there are.  A fuller filter only lets more through.
 FILTER_BITS = 26
 BITMAP_BITS = 4096 * 8
 
-# Shingles that are counted in one group.
-COUNTED = 1 << 20
+# Shingles that are counted in one group, and that a task holds at a time.
+COUNTED = 1 << 22
+HELD = 1 << 20
+
+# Texts that are taken from a batch at a time.
+ROWS = 256
 
 # Sets of one list that are compared in one block; longer lists are split into
 # blocks and every two blocks meet in some task.
-BLOCK = 4096
+BLOCK = 1024
 
 
 class Threshold(NamedTuple):
@@ -63,222 +65,250 @@ class Threshold(NamedTuple):
         return shared * (100 + self.percent) >= self.percent * sizes
 
 
-def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
+def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     """The sorted hashes of the shingles of every text; a shorter text is one shingle."""
-    sets = []
-    for _, part in chunks([(t or "").encode() for t in texts]):
-        hashes, begins = word_hashes(part, SPACED)
-        for low, high in zip(begins[:-1], begins[1:]):
-            found = gram_hashes(hashes[low:high], min(words, high - low)) if high > low else hashes[:0]
-            sets.append(np.unique(found.view(np.int64)))
-    return sets
+    hashes, begins = word_hashes(texts, SPACED)
+    spans = [hashes[low:high] for low, high in zip(begins[:-1], begins[1:])]
+    return [np.unique(gram_hashes(x, min(words, len(x))) if len(x) else x) for x in spans]
 
 
-def _lists(arrays: list[np.ndarray | None]) -> pa.Array:
-    ends = np.cumsum([0] + [0 if a is None else len(a) for a in arrays])
-    values = np.concatenate([np.zeros(0, np.int64), *[a for a in arrays if a is not None]])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values), mask=pa.array([a is None for a in arrays]))
+def _read(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """A few rows at a time: their sets, a hash of each set, and whether the task sees it for the first time."""
+    seen = set()
+    for rows in (batch.slice(at, ROWS) for batch in batches for at in range(0, len(batch), ROWS)):
+        for start, part in chunks([(t or "").encode() for t in rows["text"].to_pylist()]):
+            sets = shingle_sets(part, words)
+            nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]
+            new = [len(s) > 0 and not (n in seen or seen.add(n)) for n, s in zip(nodes, sets, strict=True)]
+            yield rows.slice(start, len(part)), sets, np.array(nodes, np.uint64).view(np.int64), np.array(new)
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, size, node, shingles`` of every text; copies within a task hold no shingles."""
+def _together(sets: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *sets])
 
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            sets = shingle_sets(batch["text"].to_pylist(), words)
-            nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets]
-            first = [len(s) > 0 and not (n in seen or seen.add(n)) for n, s in zip(nodes, sets, strict=True)]
-            columns = [
-                batch["doc_id"],
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                _lists([s if f else None for s, f in zip(sets, first, strict=True)]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "node", "shingles"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(make, f"doc_id {kind}, size long, node long, shingles array<long>")
+def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
+    """An array per row from values in the order of the rows that own them."""
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=rows))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+def _bitmap(bits: DataFrame) -> np.ndarray:
+    maps = bits.groupBy(F.shiftright("bit", 15).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit(BITMAP_BITS - 1))).alias("bits")
+    )
+    filled = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for part, found in maps.collect():  # at most 2048 parts of 4 KB
+        filled[part * 4096 : (part + 1) * 4096] = np.frombuffer(bytes(found), np.uint8)
+    return filled
 
 
-def _common_shingles(sets: DataFrame) -> np.ndarray:
-    """A bitmap, by their first bits, of the shingles that most sets have.
+def _marked(bitmap: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    at = shingles >> np.uint64(64 - FILTER_BITS)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    All shingles are counted.  If the filter can't hold all that are common, it
-    holds the most frequent ones.  The filter only orders shingles, so what else
-    it takes for common does no harm.
+
+def _frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps, by their first bits, of shingles that several sets have and of common ones.
+
+    All shingles are counted.  If the second filter can't hold all that three
+    sets have, it holds the most frequent ones.  It only orders shingles, so what
+    else it takes for common does no harm.
     """
-    total = sets.agg(F.sum("size")).first()[0] or 0
-    bits = max(1, int(total // COUNTED).bit_length())
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0  # no fewer than there are words
+    bits = max(1, int(size // (4 * COUNTED)).bit_length())
+
+    def count(sets: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(_together(sets), return_counts=True)
+        parts, starts = np.unique(values >> np.uint64(64 - bits), return_index=True)
+        keys, counts = (values >> np.uint64(32 - bits)).astype(np.uint32), counts.astype(np.uint32)
+        spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(values)]))
+        packed = [pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for x in (keys, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *packed], names=["part", "keys", "counts"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, counts = np.unique(batch["shingles"].flatten().to_numpy().view(np.uint64), return_counts=True)
-            parts, edges = np.unique(values >> np.uint64(64 - bits), return_index=True)
-            spans = list(zip(parts.tolist(), edges.tolist(), [*edges[1:].tolist(), len(values)]))
-            keys, counts = (values >> np.uint64(32 - bits)).astype(np.uint32), counts.astype(np.uint32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([n for n, _, _ in spans], pa.int32()),
-                    pa.array([keys[a:b].tobytes() for _, a, b in spans], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for _, a, b in spans], pa.binary()),
-                ],
-                names=["part", "keys", "counts"],
-            )
+        held, size = [], 0
+        for _, sets, _, new in _read(batches, words):
+            fresh = [s for s, n in zip(sets, new, strict=True) if n]
+            held, size = held + fresh, size + sum(map(len, fresh))
+            if size > HELD:
+                yield count(held)
+                held, size = [], 0
+        if held:
+            yield count(held)
 
     def add_up(part: pd.DataFrame) -> pd.DataFrame:
         keys, counts = (np.frombuffer(b"".join(part[c]), np.uint32) for c in ("keys", "counts"))
         found, place = np.unique(keys, return_inverse=True)
         sums = np.bincount(place, counts).astype(np.int64)
-        number = (np.uint64(part["part"].iloc[0]) << np.uint64(32)) | found[sums >= COMMON].astype(np.uint64)
-        return pd.DataFrame({"bit": (number >> np.uint64(32 + bits - FILTER_BITS)).astype(np.int64), "sets": sums[sums >= COMMON]})
-
-    dealt = sets.where("shingles is not null").select("shingles").mapInArrow(deal, "part int, keys binary, counts binary")
-    common = store_round(dealt.groupBy("part").applyInPandas(add_up, "bit long, sets long"))
-    level = F.floor(F.log2("sets")).cast("int")
-    held, least = 0, 0
-    for row in common.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # at most 64 levels
+        number = (np.uint64(part["part"].iloc[0]) << np.uint64(32)) | found[sums > 1].astype(np.uint64)
+        return pd.DataFrame({"bit": (number >> np.uint64(32 + bits - FILTER_BITS)).astype(np.int64), "sets": sums[sums > 1]})
+
+    dealt = texts.select("text").mapInArrow(deal, "part int, keys binary, counts binary")
+    repeated = store_round(dealt.groupBy("part").applyInPandas(add_up, "bit long, sets long"))
+    level = F.floor(F.log2(F.col("sets") - 1)).cast("int")
+    held, least = 0, 1
+    for row in repeated.where(level >= 1).groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # 64 levels at most
         held += row["count"]
         if held > 1 << FILTER_BITS - 3:
             least = row.level + 1
             break
-    maps = (
-        common.where(level >= least)
-        .groupBy(F.shiftright("bit", 15).alias("part"))
-        .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit(BITMAP_BITS - 1))).alias("bits"))
-    )
-    filled = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for part, found in maps.collect():  # at most 2048 parts of 4 KB
-        filled[part * 4096 : (part + 1) * 4096] = np.frombuffer(bytes(found), np.uint8)
-    return filled
+    return _bitmap(repeated), _bitmap(repeated.where(level >= least))
 
 
-def _index(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """``shingle, node, size, place`` for the first shingles of every set that other sets have too."""
-    shared = sets.sparkSession.sparkContext.broadcast(_common_shingles(sets))
+def _first_shingles(docs: DataFrame, words: int, threshold: Threshold) -> DataFrame:
+    """``doc_id, size, node`` of every text, and which of its first shingles other sets have, and where.
+
+    Copies within a task have no shingles.
+    """
+    filters = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, words))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, sizes = batch["shingles"].flatten().to_numpy(), batch["size"].to_numpy()
-            at = values.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-            common = (shared.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.argsort(2 * owner + common, kind="stable")
+        repeated, common = filters.value
+        for batch, sets, nodes, new in _read(batches, words):
+            sizes = np.array([len(s) for s in sets], np.int64)
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            values = _together(sets)
+            values = values[np.argsort(2 * owner + _marked(common, values), kind="stable")]
             place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            chosen = place <= (sizes - threshold.least(sizes))[owner]
-            owner = owner[chosen]
-            columns = [values[order][chosen], batch["node"].to_numpy()[owner], sizes[owner], place[chosen]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "node", "size", "place"])
+            chosen = new[owner] & (place <= (sizes - threshold.least(sizes))[owner]) & _marked(repeated, values)
+            lists = [_lists(x[chosen], owner[chosen], len(sets)) for x in (values.view(np.int64), place)]
+            columns = [batch["doc_id"], pa.array(sizes), pa.array(nodes), *lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "node", "shingles", "places"])
 
-    rows = sets.where("shingles is not null").select("shingles", "node", "size")
-    index = rows.mapInArrow(first, "shingle long, node long, size long, place long")
-    lists = index.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return index.join(lists.select("shingle"), "shingle", "left_semi").distinct()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, size long, node long, shingles array<long>, places array<long>"
+    return docs.select("doc_id", "text").mapInArrow(first, schema)
+
+
+def _index(rows: DataFrame) -> DataFrame:
+    """``shingle, node, size, place`` for the first shingles that sets have in common."""
+    entries = rows.select("node", "size", F.inline(F.arrays_zip("shingles", "places"))).toDF("node", "size", "shingle", "place")
+    lists = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return entries.join(lists.select("shingle"), "shingle", "left_semi").distinct()
+
+
+def _listed_sets(docs: DataFrame, words: int, index: DataFrame) -> DataFrame:
+    """``node, shingles`` of the sets in the index, and of few others."""
+    bit = F.shiftrightunsigned("node", 64 - FILTER_BITS)
+    listed = docs.sparkSession.sparkContext.broadcast(_bitmap(index.select(bit.alias("bit"))))
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets, nodes, new in _read(batches, words):
+            wanted = np.flatnonzero(new & _marked(listed.value, nodes.view(np.uint64)))
+            found = [sets[i] for i in wanted]
+            owner = np.repeat(np.arange(len(found)), [len(s) for s in found])
+            lists = _lists(_together(found).view(np.int64), owner, len(found))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[wanted]), lists], names=["node", "shingles"])
+
+    return docs.select("text").mapInArrow(make, "node long, shingles array<long>")
+
+
+def _full_sets(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles of some sets, each once."""
+    return sets.join(store_round(nodes), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
 def _overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add to each pair ``a, b`` how many shingles they share, and both sizes."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = sets.where("shingles is not null").join(wanted, "node", "left_semi")
-    full = rows.groupBy("node").agg(F.first("shingles").alias("shingles"))
+    pairs = store_round(pairs)
+    full = store_round(_full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets))
     side = lambda name: full.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     size = lambda name: F.size(f"{name}_shingles").cast("long").alias(f"{name}_size")
     return pairs.join(side("a"), "a").join(side("b"), "b").select(
-        *pairs.columns, F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long").alias("shared"), size("a"), size("b")
+        "a", "b", F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long").alias("shared"), size("a"), size("b")
     )
 
 
-def rivals(size: np.ndarray, place: np.ndarray, leader: np.ndarray, threshold: Threshold) -> Iterator[tuple[np.ndarray, int]]:
-    """Sets of one list that can be linked to followers of another leader, and that leader.
+def comparable(size: np.ndarray, place: np.ndarray, root: np.ndarray, threshold: Threshold) -> np.ndarray:
+    """Which sets of one list can be linked to another that they aren't connected to yet.
+
+    Sets of the same size and place are one block.  Two blocks are skipped if
+    what is left of both after the shared shingle is too little.
+    """
+    blocks, block = np.unique(np.stack([size, place, root]), axis=1, return_inverse=True)
+    sizes, places, roots = blocks
+    left, found = sizes - places, np.zeros(len(sizes), bool)
+    for i in range(len(sizes)):
+        fits = threshold.linked(np.minimum(left, left[i]), sizes + sizes[i])
+        found[i] = (fits & (roots != roots[i])).any()
+    return found[block]
+
+
+def linked_sets(sets: list[np.ndarray], roots: np.ndarray, threshold: Threshold) -> list[tuple[int, int]]:
+    """Links between some sets, by number, that connect all that can be connected.
 
-    Sets of the same size, place and leader are one block.  Two blocks are
-    skipped if what is left of both after the shared shingle is too little.
+    What a set shares with all others follows from what the set before it
+    shares: only shingles that one of the two lacks are looked up.  A set that
+    has little in common with the one before is looked up as a whole.
     """
-    blocks, block = np.unique(np.stack([size, place, leader]), axis=1, return_inverse=True)
-    sizes, places, leaders = blocks
-    order = np.argsort(block, kind="stable")
-    ends = np.cumsum(np.bincount(block))
-    left = sizes - places
-    for other in np.unique(leaders):
-        group = leaders == other
-        fits = threshold.linked(np.minimum(left[:, None], left[None, group]), sizes[:, None] + sizes[None, group]).any(axis=1)
-        for i in np.flatnonzero(fits & ~group):
-            yield order[ends[i - 1] if i else 0 : ends[i]], int(other)
-
-
-def _rivals(index: DataFrame, threshold: Threshold) -> DataFrame:
-    """``node, size, rival``: sets that may be linked to a follower of ``rival``."""
-    lists = index.groupBy("shingle").agg(F.count("*").alias("n"), F.min("leader").alias("low"), F.max("leader").alias("high"))
-    lists = lists.where("low < high").select("shingle", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    sizes = np.array([len(s) for s in sets])
+    values, token = np.unique(_together(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(token, kind="stable")
+    owners, ends = owner[order], np.concatenate([[0], np.cumsum(np.bincount(token, minlength=len(values)))])
+    tokens = np.split(token, np.cumsum(sizes)[:-1])
+
+    def having(some: np.ndarray) -> np.ndarray:
+        places = [owners[ends[t] : ends[t + 1]] for t in some.tolist()]
+        return np.bincount(np.concatenate([owners[:0], *places]), minlength=len(sets))
+
+    _, group = np.unique(roots, return_inverse=True)
+    links, before, shared = [], tokens[0][:0], np.zeros(len(sets), np.int64)
+    for i, own in enumerate(tokens):
+        lost, new = np.setdiff1d(before, own, assume_unique=True), np.setdiff1d(own, before, assume_unique=True)
+        shared = shared - having(lost) + having(new) if len(lost) + len(new) < len(own) else having(own)
+        before = own
+        near = threshold.linked(shared, sizes + sizes[i]) & (group != group[i])
+        for other in np.unique(group[near]).tolist():
+            links.append((i, int(np.flatnonzero(near & (group == other))[0])))
+            group[group == other] = group[i]
+    return links
+
+
+def _meetings(index: DataFrame) -> DataFrame:
+    """Lists of three sets or more that aren't all connected, cut into blocks of which every two meet."""
+    lists = index.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    lists = lists.where("n > 2 and low < high").select("shingle", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     meetings = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
         lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
     )
-    met = (
-        index.join(lists, "shingle").withColumn("meeting", F.explode(meetings))
-        .groupBy("shingle", "meeting")
-        .agg(*[F.collect_list(c).alias(c) for c in ("node", "size", "place", "leader")])
-    )
-
-    @F.pandas_udf("array<struct<node: long, size: long, rival: long>>")
-    def compare(nodes: pd.Series, sizes: pd.Series, places: pd.Series, leaders: pd.Series) -> pd.Series:
-        return pd.Series([
-            [
-                {"node": int(node[i]), "size": int(size[i]), "rival": rival}
-                for rows, rival in rivals(size, place, leader, threshold) for i in rows
-            ]
-            for node, size, place, leader in zip(nodes, sizes, places, leaders, strict=True)
-        ])
-
-    return met.select(F.explode(compare("node", "size", "place", "leader")).alias("found")).select("found.*").distinct()
+    return index.join(lists, "shingle").withColumn("meeting", F.explode(meetings)).drop("blocks")
 
 
 def _links(index: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Links ``a, b`` that connect all sets which links of the threshold connect."""
-    linked = threshold.linked(F.col("shared"), F.col("a_size") + F.col("b_size"))
-    both = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-
-    # each set with the first set of its lists; one that it is linked to becomes its leader
+    # each set with the first set of its lists, which connects most that are linked at all
     first = index.groupBy("shingle").agg(F.min(F.struct("node", "size", "place")).alias("first"))
     left = F.least(F.col("size") - F.col("place"), F.col("first.size") - F.col("first.place"))
-    starred = index.join(first, "shingle").where("node != first.node").where(threshold.linked(left, F.col("size") + F.col("first.size")))
-    stars = store_round(_overlap(starred.select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct(), sets).where(linked))
-    led = stars.groupBy("a").agg(F.min(F.struct("b", (F.col("a_size") - F.col("shared")).alias("extra"))).alias("by"))
-    led = store_round(led.select(F.col("a").alias("node"), F.col("by.b").alias("leader"), F.col("by.extra").alias("extra")))
-    most = led.groupBy(F.col("leader").alias("rival")).agg(F.max("extra").alias("most"))
-
-    # what leaders share bounds what their followers can share
-    leader, extra = F.coalesce("leader", "node").alias("leader"), F.coalesce("extra", F.lit(0).cast("long")).alias("extra")
-    listed = index.join(led.drop("extra"), "node", "left").select("shingle", "node", "size", "place", leader)
-    met = store_round(_rivals(listed, threshold).join(led, "node", "left").select("node", "size", "rival", leader, extra))
-    leaders = store_round(_overlap(met.select(*both("leader", "rival")).distinct(), sets))
-    known = leaders.where(~linked).select("a", "b", F.col("shared").alias("by_leaders"))
-    doubtful = (
-        met.select("*", *both("leader", "rival")).join(known, ["a", "b"]).join(most, "rival", "left")
-        .where((F.col("by_leaders") + F.col("extra") + F.coalesce("most", F.lit(0))) * 100 >= threshold.percent * F.col("size"))
-        .select("node", "size", "leader", "rival", "extra")
-        .where("node != leader")
-    )
-
-    # a doubtful set is compared with the other leader; followers only where that leaves a doubt too
-    pairs = doubtful.select("leader", "extra", F.col("node").alias("a"), F.col("rival").alias("b"))
-    compared = store_round(_overlap(pairs, sets))
-    links = [found.where(linked).select("a", "b") for found in (stars, leaders, compared)]
-    groups = connected_components(links[0].union(links[1]).union(links[2]))
-    x, y = (
-        compared.where(~linked).join(groups.withColumnRenamed("node", "a"), "a", "left")
-        .select(*[F.col(old).alias(f"{side}_{new}") for old, new in NAMES.items()], F.coalesce("root", "a").alias(f"{side}_root"))
-        for side in "xy"
-    )
-    shared = F.least(F.col("x_shared") + F.col("y_extra"), F.col("y_shared") + F.col("x_extra"))
-    followers = x.join(y, (x.x_leader == y.y_rival) & (x.x_rival == y.y_leader)).where("x_leader < y_leader and x_root != y_root")
-    followers = followers.where(threshold.linked(shared, F.col("x_size") + F.col("y_size")))
-    last = _overlap(followers.select(F.col("x_node").alias("a"), F.col("y_node").alias("b")), sets).where(linked)
-    return groups.toDF("a", "b").union(last.select("a", "b"))
-
-
-NAMES = {"a": "node", "a_size": "size", "b": "rival", "leader": "leader", "extra": "extra", "shared": "shared"}
+    stars = index.join(first, "shingle").where("node != first.node").where(threshold.linked(left, F.col("size") + F.col("first.size")))
+    stars = _overlap(stars.select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct(), sets)
+    stars = stars.where(threshold.linked(F.col("shared"), F.col("a_size") + F.col("b_size")))
+    groups = connected_components(stars.select("a", "b"))
+
+    # the others of each list with each other
+    rooted = index.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    columns = ("node", "size", "place", "root")
+    met = _meetings(rooted).groupBy("shingle", "meeting").agg(*[F.collect_list(c).alias(c) for c in columns])
+
+    def choose(nodes: pd.Series, sizes: pd.Series, places: pd.Series, roots: pd.Series) -> pd.Series:
+        rows = zip(nodes, sizes, places, roots, strict=True)
+        return pd.Series([node[comparable(size, place, root, threshold)] for node, size, place, root in rows])
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["root", "node"])
+        found = linked_sets([s.view(np.uint64) for s in rows["shingles"]], rows["root"].to_numpy(), threshold)
+        nodes = rows["node"].to_numpy()
+        return pd.DataFrame([(nodes[a], nodes[b]) for a, b in found], columns=["a", "b"]).astype("int64")
+
+    chosen = F.pandas_udf(choose, "array<long>")(*columns)
+    doubtful = store_round(met.select("shingle", "meeting", F.explode(chosen).alias("node")))
+    full = store_round(_full_sets(doubtful.select("node").distinct(), sets))
+    doubtful = doubtful.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")).join(full, "node")
+    links = doubtful.groupBy("shingle", "meeting").applyInPandas(compare, "a long, b long")
+    return groups.toDF("a", "b").union(links)
 
 
 def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -297,13 +327,14 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     compared once, however many there are.
     """
     threshold = Threshold(percent)
-    sets = store_round(_sets(docs, words))
-    index = store_round(_index(sets, threshold))
+    rows = store_round(_first_shingles(docs, words, threshold))
+    index = store_round(_index(rows))
+    sets = store_round(_listed_sets(docs, words, index))
     roots = connected_components(_links(index, sets, threshold))
-    nodes = sets.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    nodes = rows.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = store_round(named.join(firsts, "root").select("node", "component_id", "copies"))
-    found = join_spread(sets.where("size > 0").select("doc_id", "size", "node"), named, "node", "copies")
-    alone = sets.where("size = 0").select("doc_id", "size", F.col("doc_id").alias("component_id"))
+    found = join_spread(rows.where("size > 0").select("doc_id", "size", "node"), named, "node", "copies")
+    alone = rows.where("size = 0").select("doc_id", "size", F.col("doc_id").alias("component_id"))
     return found.select("doc_id", "size", "component_id").union(alone).withColumnRenamed("size", "n_shingles")

@@ -77,14 +77,13 @@ def test_empty_table(spark):
 def test_blocks_let_every_pair_through_that_can_be_linked():
     rng = np.random.default_rng(1)
     threshold = shingle_join.Threshold(80)
-    size, leader = rng.integers(5, 60, 80), rng.integers(0, 9, 80)
+    size, root = rng.integers(5, 60, 80), rng.integers(0, 9, 80)
     place = rng.integers(0, 12, 80) % (size - threshold.least(size) + 1)
-    found = {(int(i), rival) for rows, rival in shingle_join.rivals(size, place, leader, threshold) for i in rows}
+    found = shingle_join.comparable(size, place, root, threshold)
+    left = size - place
     for i in range(80):
-        for j in range(80):
-            most = min(size[i] - place[i], size[j] - place[j])
-            if leader[i] != leader[j] and 180 * most >= 80 * (size[i] + size[j]):
-                assert (i, int(leader[j])) in found
+        rivals = [j for j in range(80) if root[i] != root[j] and 180 * min(left[i], left[j]) >= 80 * (size[i] + size[j])]
+        assert found[i] == bool(rivals)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
