@@ -19,9 +19,9 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# Words that end in a run of symbols or exclamation marks, and the largest
-# share of a line's words that may do so.
-BROKEN_WORD = r"(?:[#*$%&<>]{2,}|!{2,})(?=[\x20\x09-\x0D]|$)"
+# Ends of words that end in symbols or exclamation marks, and the largest share
+# of a line's words that may do so.  Looking back from the end reads a long run once.
+BROKEN_WORD = r"(?<=[#*$%&<>]{2}|!!)(?=[\x20\x09-\x0D]|$)"
 MAX_BROKEN = 0.3
 
 # Separators of menu entries, and how many words a line needs for each one.
