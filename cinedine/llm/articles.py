@@ -23,15 +23,17 @@ CONTENT = (
     r"header|hr|i|img|li|main|nav|ol|p|pre|s|section|small|span|strong|sub|sup|table|tbody|td|th|tr|u|ul)(?=[\s/>])"
 )
 # What is no text at all.  As in browsers, comments and elements of raw text reach
-# to the end of the page if nothing ends them; an svg can close itself.
+# to the end of the page if nothing ends them, and so does a tag without its end;
+# an svg can close itself.  Repeats are possessive, so that a page is read once.
 UNSEEN = re.compile(
     r"(?is)<!--(?:-?>|.*?(?:--!?>|\Z))"
-    r"|<(script|style|noscript|template|iframe|textarea|title(?![^>]*/>))(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
-    r"|<svg(?=[\s/>])[^>]*(?:(?<=/)>|>(?:[^<]++|<foreignobject(?=[\s>]).*?(?:</foreignobject\s*>|(?=</svg)|\Z)"
+    r"|<(script|style|noscript|template|iframe|textarea)(?=[\s/>])[^>]*+(?:>.*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)|\Z)"
+    r"|<title(?=[\s/>])[^>]*+(?:(?<!/)>.*?(?:</title(?=[\s/>])[^>]*+(?:>|\Z)|\Z)|\Z)"
+    r"|<svg(?=[\s/>])[^>]*+(?:\Z|(?<=/)>|>(?:[^<]++|<foreignobject(?=[\s>]).*?(?:</foreignobject\s*>|(?=</svg)|\Z)"
     rf"|<(?!/svg\b|{CONTENT}))*+(?:</svg\s*>)?)"
-    rf"|<select(?=[\s/>])[^>]*>(?:[^<]++|<(?!/select\b|{CONTENT}))*+(?:</select\s*>)?"
+    rf"|<select(?=[\s/>])[^>]*+(?:\Z|>(?:[^<]++|<(?!/select\b|{CONTENT}))*+(?:</select\s*>)?)"
 )
-TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"<]*"|'[^'<]*'|[^"'<>])*)>|<[!?/][^<>]*>""")
+TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:"[^"<]*+"|'[^'<]*+'|[^"'<>]++)*+)>|<[!?/][^<>]*+>""")
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 
 INLINE = frozenset(
@@ -42,13 +44,20 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ASIDE = frozenset("nav footer aside form menu button dialog header".split())
 ARTICLE = frozenset(("article", "main"))
 
-# Words in class, id or role that mark what stands beside an article.  A header
-# is only known by the whole name, as articles have headers too.
-BESIDE = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|nav\w*|menu|"
+# Words that mark what stands beside an article, if a name in class, id or role has
+# one and otherwise only words of the layout: "share-bar" does, "share-price" not.
+# A header is only known by the whole name, as articles have headers too.
+BESIDE = (
+    r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notices?|popup|modal|nav[a-z]*|menu|"
     r"breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|related|share|sharing|social|subscribe|newsletter|"
-    r"login|search|complementary|contentinfo|(?:site|page|top)[_-]?header)(?:$|[\s_-])|(?:^|\s)header(?:$|\s)"
+    r"login|search|complementary|contentinfo"
 )
+LAYOUT = (
+    r"site|page|main|global|top|bottom|left|right|side|sticky|fixed|primary|secondary|mobile|desktop|post|posts|article|"
+    r"articles|entry|stories|news|user|reader|bar|box|block|slot|unit|widget|list|links?|buttons?|icons?|media|section|"
+    r"wrap|wrapper|container|inner|content|area|items?|row|column|col|panel|form|text|thread|header|overlay|message|[0-9]*"
+)
+BESIDE_NAME = re.compile(rf"(?i)(?:(?:{LAYOUT})[_-])*(?:{BESIDE})(?:[_-](?:{BESIDE}|{LAYOUT}))*|(?:(?:site|page|top)[_-]?)?header")
 CAPITAL = re.compile("(?<=[a-z])(?=[A-Z])")
 
 # Lines in a window, and the sum at which text surges or dives: a share of the
@@ -120,8 +129,8 @@ def lines(page: str) -> list[Line]:
             if around and not open_tags and not in_article:
                 (open_tags, beside), around = around, None
             continue
-        marked = " ".join(CAPITAL.sub("-", m.strip("\"'")) for m in NAMES.findall(tag[3]))
-        aside = name in ASIDE and not (name == "header" and in_article) or bool(BESIDE.search(marked))
+        names = " ".join(CAPITAL.sub("-", m.strip("\"'")) for m in NAMES.findall(tag[3])).split()
+        aside = name in ASIDE and not (name == "header" and in_article) or any(map(BESIDE_NAME.fullmatch, names))
         if name == "p":  # paragraphs are often left open
             beside_paragraph = aside
             continue
