@@ -17,13 +17,43 @@ from pyspark.sql import functions as F
 
 from cinedine.llm.text import bind, total
 
+# Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account(length: int, countries: str) -> str:
+    """Two letters of a country, two digits, and what remains, in groups of four or in one."""
+    groups, rest = divmod(length - 4, 4)
+    end = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{end}"
+
+
 LOCAL = r"[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": rf"(?:(?<!{LOCAL})|\G){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?=(?:[0-9][\x20-]?){12}[0-9])[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?:{'|'.join(_account(*x) for x in IBAN_COUNTRIES.items())})(?![A-Za-z0-9])",
 }
 # A local number is no part of a longer one, so longer ones are read whole and
 # then not confirmed; four groups of four digits are a card.
@@ -33,6 +63,8 @@ PATTERNS["local_phone"] = "|".join((
     PATTERNS["card"],
     PATTERNS["iban"],
 ))
+# A long word of letters and digits; the words before it tell whether it opens anything.
+PATTERNS["secret"] = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+"
 
 # A text without this can hold no match, and is not searched.
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
@@ -47,9 +79,10 @@ CONTEXT = {
     "phone": r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|téléphone|teléfono)\b",
     "iban": r"(?i)\b(?:iban|account|bank|konto|compte|cuenta)\b",
     "local_phone": r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|téléphone|teléfono)\b",
+    "secret": r"(?i)(?:token|secret|passw|api.?key|\bkey|bearer|credential)",
 }
 NEAR = 40
-FORM_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "local_phone": 0.3}
+FORM_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "local_phone": 0.3, "secret": 0.3}
 CONTEXT_SCORE = 0.3
 THRESHOLD = 0.5
 
@@ -96,6 +129,7 @@ CONFIRMED: dict[str, Callable[[Column], Column]] = {
     "card": lambda m: bind(_digits(m), lambda d: F.when(F.length(d).between(13, 19), luhn(d)).otherwise(False)),
     "phone": lambda m: F.length(_digits(m)).between(9, 15),
     "iban": lambda m: mod_97(F.replace(m, F.lit(" "))),
+    "secret": lambda m: F.lit(True),
     "local_phone": lambda m: m.rlike("^[(0]") & F.length(_digits(m)).between(9, 12),
 }
 

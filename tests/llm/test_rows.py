@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -189,3 +190,36 @@ def test_empty_tables(docs, spark):
     none = docs.limit(0)
     assert quality.clean(none).count() == quality.quality_report(none).count() == 0
     assert private_data.private_spans(none).count() == 0
+
+
+def test_pages_keep_text_in_blocks_whose_names_only_sound_like_menus():
+    page = "<article><h1>Fox</h1><div class='share-price'><p>{0}</p></div><section class='related-work'><p>{0}</p></section>{1}</article>"
+    beside = "".join(f"<div class='{n}'><p>{PROSE}</p></div>" for n in ("share-bar", "relatedPosts", "x post_comments", "ad", "site-nav-2"))
+    assert articles.main_text(page.format(PROSE, beside)) == f"Fox {PROSE.strip()} {PROSE.strip()}"
+
+
+def test_hostile_texts_are_read_once(spark):
+    """Long runs on which a pattern could start anew at every character."""
+    pages = ["<" + "a" * 10**6, "<script " * 10**5, "<svg " * 10**5, "<title " * 10**5, "<!-- " * 10**5, '<a "' * 10**5]
+    start = time.monotonic()
+    assert [len(articles.main_text(p)) for p in pages[:5]] == [10**6 + 1, 0, 0, 0, 0]
+    articles.main_text(pages[5])
+    assert time.monotonic() - start < 10
+    docs = spark.createDataFrame([(1, "#" * 10**6 + "a " + "!" * 10**6 + "a")], "doc_id long, text string")
+    start = time.monotonic()
+    assert [r.n_words for r in quality.quality_report(docs).collect()] == [2]
+    assert time.monotonic() - start < 30
+
+
+def test_account_numbers_before_capitals_and_secrets_by_context(spark):
+    # made up for the test: example numbers of standards, and no real token
+    token = "0f3a9c" * 6
+    texts = [
+        "IBAN BE68 5390 0754 7034 BIC GEBABEBB", "IBAN BE68539007547034, NO93 8601 1117 947 A", "IBAN BE68 5390 0754 7035",
+        f'token = "{token}"', f"commit {token}", f"API_KEY={token}", "key " + "x" * 40,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in private_data.private_spans(docs).collect()}
+    assert got == {
+        0: ["BE68 5390 0754 7034"], 1: ["BE68539007547034", "NO93 8601 1117 947"], 2: [], 3: [token], 4: [], 5: [token], 6: [],
+    }
