@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinedine.llm.joins import join_spread
 from cinedine.llm.text import WORD, count_words
 from cinedine.sources.snapshots import cut_lineage
 
@@ -19,6 +20,9 @@ from cinedine.sources.snapshots import cut_lineage
 LOG_SIZE = 8
 ERROR = 1.04 / 2 ** (LOG_SIZE / 2)
 
+# What may stand around a line without making it another one.
+AROUND = " \t\x0b\f\r"
+
 # Words from which a line is long.
 LONG = 50
 
@@ -27,8 +31,8 @@ def shared_lines(lines: DataFrame) -> DataFrame:
     """Hashes of the lines that stand on at least as many sites as they need.
 
     ``lines`` has ``line`` (a hash), ``needed`` (the same number of sites wherever
-    the line stands), ``site`` and ``owner``; a null site is no site.  Returns ``line, sites, owner`` with the smallest owner; ``sites`` is
-    exact near the threshold and an estimate far above it.
+    the line stands), ``site`` and ``owner``; a null site is no site.  Returns ``line, sites, owner, copies`` with the smallest owner and
+    the number of rows; ``sites`` is exact near the threshold and an estimate far above it.
     """
     estimated = cut_lineage(
         lines.groupBy("line")
@@ -36,17 +40,18 @@ def shared_lines(lines: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_sketch_agg("site", LOG_SIZE)).alias("sites"),
             F.min("owner").alias("owner"),
             F.min("needed").alias("needed"),
+            F.count("*").alias("copies"),
         )
         .where(F.col("sites") >= F.col("needed") * (1 - 4 * ERROR))
     )
     sure = F.col("sites") > F.col("needed") * (1 + 4 * ERROR)
-    near = estimated.where(~sure).select("line", "owner", "needed")
+    near = estimated.where(~sure).select("line", "owner", "needed", "copies")
     exact = (
-        lines.join(near.select("line"), "line", "left_semi")
+        join_spread(lines.select("line", "site"), near.select("line", "copies"), "line", "copies")
         .groupBy("line").agg(F.count_distinct("site").alias("sites"))
     )
     counted = exact.join(near, "line").where(F.col("sites") >= F.col("needed"))
-    return estimated.where(sure).unionByName(counted).select("line", "sites", "owner")
+    return estimated.where(sure).unionByName(counted).select("line", "sites", "owner", "copies")
 
 
 def remove_boilerplate(
@@ -67,7 +72,7 @@ def remove_boilerplate(
     """
     text_hash = F.xxhash64("text")
     owner = F.struct(F.coalesce("doc_id", text_hash).alias("id"), text_hash.alias("hash"))
-    line_hash = lambda line: F.xxhash64(F.trim(line))
+    line_hash = lambda line: F.xxhash64(F.btrim(line, F.lit(AROUND)))
     full = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD))
     needed = lambda line: F.when(count_words(line) >= LONG, min(min_sites, min_sites_long)).otherwise(min_sites)
     keyed = F.transform(full, lambda line: F.struct(line_hash(line).alias("line"), needed(line).alias("needed")))
@@ -78,9 +83,9 @@ def remove_boilerplate(
             owner.alias("owner"),
         )
     )
-    found = shared_lines(lines).select("line", F.col("owner").alias("keeper"))
+    found = cut_lineage(shared_lines(lines).select("line", F.col("owner").alias("keeper"), "copies"))
     removed = (
-        lines.join(found, "line").where("owner != keeper")
+        join_spread(lines.select("line", "owner"), found, "line", "copies").where("owner != keeper")
         .groupBy("owner").agg(F.collect_set("line").alias("removed"))
         .select("owner.id", "owner.hash", "removed")
     )

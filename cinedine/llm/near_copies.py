@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinedine.llm.components import connected_components
+from cinedine.llm.joins import join_spread
 from cinedine.sources.snapshots import cut_lineage
 
 SEED = 42
@@ -138,18 +139,19 @@ def near_copy_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Da
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
     rows = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("print")))
-    prints = cut_lineage(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    prints = cut_lineage(rows.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     roots = connected_components(link_fingerprints(prints.select("print"), max_bits))
     members = roots.union(roots.select("root", "root").distinct()).toDF("print", "root")
-    members = cut_lineage(members.join(prints, "print"))
+    members = cut_lineage(members.join(prints.drop("copies"), "print"))
     firsts = members.groupBy("root").agg(F.min("first_id").alias("group_id"))
     groups = members.join(firsts, "root").select("print", "root", "group_id", F.lit(True).alias("grouped"))
     named = prints.join(groups, "print", "left").select(
         "print",
+        "copies",
         F.coalesce("root", "print").alias("group_print"),
         F.when(F.col("grouped"), F.col("group_id")).otherwise(F.col("first_id")).alias("component_id"),
     )
-    return rows.join(named, "print").select("doc_id", "text_hash", "print", "group_print", "component_id")
+    return join_spread(rows, cut_lineage(named), "print", "copies").select("doc_id", "text_hash", "print", "group_print", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:

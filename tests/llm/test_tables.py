@@ -7,9 +7,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinedine.llm import boilerplate, leaks, mixing, near_copies, revisits
 from cinedine.llm.components import connected_components
+from cinedine.llm.joins import join_spread
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, hash string"
 
@@ -136,3 +138,32 @@ def test_revisits(spark):
     got = {r.record_id: (r.response_id, r.outcome, r.headers) for r in revisits.resolve_revisits(captures).collect()}
     assert got[2] == (1, "resolved", {"etag": 'W/"1"', "date": "b", "content-type": "text/html"})
     assert {k: v[:2] for k, v in got.items() if k != 2} == {4: (None, "changed"), 5: (None, "unproven"), 6: (None, "no_response")}
+
+
+def test_shared_lines_equal_brute_force(spark):
+    """Also with white space around lines, Windows line ends, and one site that holds most of the documents."""
+    rng = random.Random(11)
+    pool = [" ".join(_prose(rng, rng.choice([2, 5, 60]))) for _ in range(12)]
+    around = ["", "\r", "\t", " ", " \r"]
+    texts = ["\n".join(rng.choice(around[2:4]) + rng.choice(pool) + rng.choice(around) for _ in range(3)) for _ in range(120)]
+    sites = ["hot" if rng.random() < 0.5 else f"s{rng.randrange(15)}" for _ in texts]
+    strip = lambda line: line.strip(" \t\r\v\f")
+    on, owner = {}, {}
+    for i, text in enumerate(texts):
+        for line in map(strip, text.split("\n")):
+            on.setdefault(line, set()).add(sites[i])
+            owner.setdefault(line, i)
+    shared = {line for line, found in on.items() if len(found) >= (2 if len(line.split()) >= 50 else 10)}
+    assert 0 < len(shared) < len(on)
+    wanted = {i: "\n".join(x for x in t.split("\n") if strip(x) not in shared or owner[strip(x)] == i) for i, t in enumerate(texts)}
+    got = {r.doc_id: r.text for r in boilerplate.remove_boilerplate(_docs(spark, texts, sites)).collect()}
+    assert got == wanted
+
+
+def test_a_key_with_most_rows_is_joined_once(spark):
+    rows = spark.createDataFrame([(0 if i % 3 else i, i) for i in range(5000)], "key long, id long")
+    known = rows.groupBy("key").count().withColumnRenamed("count", "n").withColumn("twice", F.col("key") * 2)
+    found = join_spread(rows, known, "key", "n")
+    assert found.columns == ["key", "id", "twice"]
+    assert found.where("twice = 2 * key").count() == found.select("id").distinct().count() == 5000
+    assert join_spread(rows.limit(0), known.limit(0), "key", "n").count() == 0
