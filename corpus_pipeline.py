@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before left, and its result is
 written before the next one reads it.  Bad lines and documents go first, so that
 later stages don't compare them; copies go before the mix counts words.
+
+Every stage takes an empty table and returns one.  A null text counts as empty,
+which the first stage rejects.  Rows that repeat each other are judged alike until
+near copies are dropped, where one of them stays.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinedine.llm import boilerplate, leaks, mixing, near_copies, quality
 from cinedine.sources.snapshots import scratch_dir
@@ -26,8 +31,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_copies.drop_near_copies(docs, shingle=4, max_bits=4)
+    """Keep one document of each group of near copies.
+
+    Near copies share long lines, which only one of them has kept by now.  So
+    documents are compared as they were at first, and what is left then as it is.
+    """
+    before = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    before = before.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    first = near_copies.drop_near_copies(before, shingle=4, max_bits=4).select(F.col("doc_id").alias("first_id"))
+    left = docs.join(first, F.col("doc_id") == F.col("first_id"), "left_semi").union(docs.where("doc_id is null"))
+    return near_copies.drop_near_copies(left, shingle=4, max_bits=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
