@@ -36,9 +36,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Near copies share long lines, which only one of them has kept by now.  So
     documents are compared as they were at first, and what is left then as it is.
     """
-    before = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    before = before.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    first = near_copies.drop_near_copies(before, shingle=4, max_bits=4).select(F.col("doc_id").alias("first_id"))
+    groups = near_copies.near_copy_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), shingle=4, max_bits=4)
+    there = groups.select("doc_id", "group_print").join(docs.select("doc_id").distinct(), "doc_id")
+    first = there.groupBy("group_print").agg(F.min("doc_id").alias("first_id"))
     left = docs.join(first, F.col("doc_id") == F.col("first_id"), "left_semi").union(docs.where("doc_id is null"))
     return near_copies.drop_near_copies(left, shingle=4, max_bits=4)
 
