@@ -7,11 +7,11 @@ data (it may run backwards) and only used to flag late rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinedine.functions.expressions import cost_action
-from cinedine.functions.ordering import assign_consecutive_ids, max_before
+from cinedine.functions.ordering import DEFAULT_RANGE_WIDTH, assign_consecutive_ids, max_before, running_total
 from cinedine.operators.common import unique_seq
 
 LOG_COLUMNS = ["log_id", "seq", "film_id", "title", "changed_at", "action", "old_cost", "new_cost"]
@@ -110,23 +110,27 @@ def apply_film_changes(films: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def film_version_history(feed: DataFrame) -> DataFrame:
+def film_version_history(feed: DataFrame, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Which title and cost every film had from when to when.
 
     Inserts and updates open a version.  A film whose first change is no insert
     had a version before it, of unknown start.  A change takes effect at the
     latest ``changed_at`` so far, so a late row never turns time back.
+
+    A film's changes are ordered in ranges of ``seq``, so a film with most of the
+    feed keeps many tasks busy.
     """
-    by_seq = Window.partitionBy("film_id").orderBy("seq")
-    so_far = by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    film = ["film_id"]
     opens = F.col("op") != "delete"
-    rows = (
-        unique_seq(feed)
-        .withColumn("start", F.max("changed_at").over(so_far))
-        .withColumn("end", F.lead("start").over(by_seq))
-        .withColumn("had_before", F.first("op").over(so_far) != "insert")
-        .withColumn("opened", F.count_if(opens).over(so_far))
-        .withColumn("is_first", F.row_number().over(by_seq) == 1)
+    changed = unique_seq(feed)
+    first = changed.groupBy("film_id").agg(F.min(F.struct("seq", "op")).alias("first"))
+    rows = max_before(changed, "seq", "changed_at", "latest", width, film)
+    rows = rows.withColumns({"start": F.greatest("latest", "changed_at"), "opens": opens.cast("long"), "back": -F.col("seq")})
+    rows = running_total(rows, film, ["seq"], "opens", "opened", width=width)
+    # read backwards, the latest change before this one is the next
+    rows = max_before(rows.withColumn("this", F.struct("back", "start")), "back", "this", "next", width, film)
+    rows = rows.join(first, "film_id").withColumns(
+        {"end": F.col("next.start"), "had_before": F.col("first.op") != "insert", "is_first": F.col("seq") == F.col("first.seq")}
     )
 
     def version(number: Column, seq: Column, image: str, start: Column, end: Column) -> Column:

@@ -238,9 +238,9 @@ def menu_stock_demand(baskets: DataFrame, restaurants: DataFrame, menu_entries:
     )
 
 
-def person_ages(people: DataFrame, as_of: str | dt.date) -> DataFrame:
-    """Calendar-year age and exact age of every person on ``as_of``."""
-    day = F.lit(_date(as_of))
+def person_ages(people: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Calendar-year age and exact age of every person on ``as_of``, by default today."""
+    day = F.current_date() if as_of is None else F.lit(_date(as_of))
     return people.select(
         "person_id",
         year_age(F.col("birth_date"), day).alias("year_age"),

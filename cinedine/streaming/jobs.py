@@ -122,6 +122,17 @@ def refresh_popularity_stream(
     return read_batches(spark, scores_root).drop("batch_id").dropDuplicates(["film_id"])
 
 
+def read_scored_films(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """The films table with the popularity that :func:`refresh_popularity_stream` has found so far."""
+    films = Catalogue(spark, base).films
+    scores = read_batches(spark, os.path.join(out, "scores"))
+    if scores is None:
+        return films
+    latest = scores.groupBy("film_id").agg(F.max_by("popularity", "batch_id").alias("score"))
+    scored = films.join(latest, "film_id", "left").withColumn("popularity", F.coalesce("score", "popularity"))
+    return scored.select(*films.columns)
+
+
 def screenings_per_day_stream(
     spark: SparkSession, base: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -152,7 +163,12 @@ def screenings_per_day_stream(
         write_batch(increments, counts_root, batch_id)
 
     run_available(rows.writeStream.foreachBatch(sink), _ck(out), "screenings_per_day_stream")
-    counts = read_batches(spark, counts_root)
+    return read_screenings_per_day(spark, out)
+
+
+def read_screenings_per_day(spark: SparkSession, out: str) -> DataFrame:
+    """The per-day table as :func:`screenings_per_day_stream` has it after its last micro-batch."""
+    counts = read_batches(spark, os.path.join(out, "day_counts"))
     return counts.groupBy("screening_date").agg(
         F.coalesce(F.sum("screenings"), F.lit(0)).cast("long").alias("screenings"),
         F.coalesce(F.sum("films"), F.lit(0)).cast("long").alias("films"),
@@ -235,6 +251,14 @@ def read_delete_decisions(spark: SparkSession, out: str) -> DataFrame:
     return decisions.where(F.col("batch_id") >= last["base_batch"]).drop("batch_id")
 
 
+def read_screenings_left(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """The screenings without those whose deletion :func:`guard_screening_deletes_stream` has accepted."""
+    accepted = read_delete_decisions(spark, out).where(F.col("status") == "accepted")
+    return Catalogue(spark, base).screenings.join(accepted.select("screening_id"), "screening_id", "left_anti").select(
+        "screening_id", "film_id", "screening_date"
+    )
+
+
 def checkout_stream(
     spark: SparkSession, base: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -59,14 +59,20 @@ def test_upsert_stream_equals_merge(spark, split_catalogue, tmp_path):
 
 def test_per_day_stream_counts_repeats_once(spark, split_catalogue, tmp_path):
     cat = Catalogue(spark, split_catalogue)
-    got = jobs.screenings_per_day_stream(spark, split_catalogue, str(tmp_path / "d"), max_files_per_trigger=1)
+    out = str(tmp_path / "d")
+    got = jobs.screenings_per_day_stream(spark, split_catalogue, out, max_files_per_trigger=1)
     same(got.select("screening_date", "screenings", "films"), stats.screenings_per_day(cat.screenings))
+    same(jobs.read_screenings_per_day(spark, out), got)
 
 
 def test_delete_guard_stream_ignores_batch_boundaries(spark, split_catalogue, tmp_path):
     cat = Catalogue(spark, split_catalogue)
-    got = jobs.guard_screening_deletes_stream(spark, split_catalogue, str(tmp_path / "g"), max_files_per_trigger=1)
+    out = str(tmp_path / "g")
+    got = jobs.guard_screening_deletes_stream(spark, split_catalogue, out, max_files_per_trigger=1)
     same(got, guards.screening_delete_decisions(cat.requests, cat.screenings))
+    accepted = {r.screening_id for r in got.where("status = 'accepted'").collect()}
+    left = jobs.read_screenings_left(spark, split_catalogue, out)
+    same(left, cat.screenings.where(~F.col("screening_id").isin(accepted)))
 
 
 def test_checkout_stream_equals_batch(spark, split_catalogue, tmp_path):
@@ -83,8 +89,10 @@ def test_checkout_stream_equals_batch(spark, split_catalogue, tmp_path):
 
 def test_refresh_stream_equals_batch(spark, split_catalogue, tmp_path):
     cat = Catalogue(spark, split_catalogue)
-    got = jobs.refresh_popularity_stream(spark, split_catalogue, str(tmp_path / "r"), max_files_per_trigger=1)
+    out = str(tmp_path / "r")
+    got = jobs.refresh_popularity_stream(spark, split_catalogue, out, max_files_per_trigger=1)
     same(got, updates.refresh_popularity(cat.requests, cat.screenings, cat.films))
+    same(jobs.read_scored_films(spark, split_catalogue, out), updates.films_after_refresh(cat.requests, cat.screenings, cat.films))
 
 
 def test_queue_stream_routes_and_flags(spark, split_catalogue, tmp_path):
