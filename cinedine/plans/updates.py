@@ -15,7 +15,7 @@ from cinedine.operators import changes, updates
 from cinedine.operators.tables import add_column, in_range
 from cinedine.plans.reports import REPORTED_RESTAURANT_ID
 from cinedine.sources.catalogue import SCHEMAS, Catalogue
-from cinedine.sources.snapshots import cut_lineage, write_snapshot
+from cinedine.sources.snapshots import cut_lineage, write_snapshot, write_together
 from cinedine.streaming.runtime import path_exists
 
 CAST_LIMIT, RAISE_PCT = 5, 5
@@ -56,9 +56,8 @@ def raise_costs_logged(spark: SparkSession, base: str, out: str | None = None) -
     if out:
         log = cut_lineage(log)
         films = updates.films_after_cost_raise(cat.films, cat.roles, CAST_LIMIT, RAISE_PCT)
-        write_snapshot(films, os.path.join(out, "films.parquet"))
         whole = changes.audit_cost_changes(cat.film_changes).unionByName(log, allowMissingColumns=True)
-        write_snapshot(whole, os.path.join(out, "cost_log.parquet"))
+        write_together({"films": films, "cost_log": whole}, out)
     return log
 
 
@@ -79,9 +78,11 @@ def merge_duplicate_films(spark: SparkSession, base: str, out: str | None = None
     cat = Catalogue(spark, base)
     removed = cut_lineage(updates.duplicate_films(cat.films))
     if out:
-        write_snapshot(cat.films.join(removed, "film_id", "left_anti"), os.path.join(out, "films.parquet"))
-        write_snapshot(updates.with_kept_films(cat.roles, removed).distinct(), os.path.join(out, "roles.parquet"))
-        write_snapshot(updates.with_kept_films(cat.screenings, removed), os.path.join(out, "screenings.parquet"))
+        write_together({
+            "films": cat.films.join(removed, "film_id", "left_anti"),
+            "roles": updates.with_kept_films(cat.roles, removed).distinct(),
+            "screenings": updates.with_kept_films(cat.screenings, removed),
+        }, out)
     return updates.duplicate_film_report(removed, cat.roles, cat.screenings)
 
 
@@ -169,8 +170,7 @@ def delete_drinks(spark: SparkSession, base: str, out: str | None = None) -> Dat
     ).select("entry_id")
     remaining = updates.delete_drinks(cat.menu_entries, batch)
     if out:
-        write_snapshot(remaining, os.path.join(out, "menu_entries.parquet"))
-        write_snapshot(updates.drink_list(remaining), os.path.join(out, "drinks.parquet"))
+        write_together({"menu_entries": remaining, "drinks": updates.drink_list(remaining)}, out)
     return remaining
 
 

@@ -93,6 +93,27 @@ def settle(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame
             return current.drop("changed")
 
 
+def write_together(tables: dict[str, DataFrame], out: str) -> None:
+    """Write tables that belong together as the new folder ``out``: all of them or none.
+
+    They are written beside it first, and a single rename makes them visible.  A run
+    that stops before leaves no ``out``, and what other folders hold stays as it was.
+    """
+    if not tables:
+        return
+    spark = next(iter(tables.values())).sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(out.rstrip("/"))
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        raise FileExistsError(f"{out} exists; name a new folder for the tables of this run")
+    staged = f"{out.rstrip('/')}.staged-{uuid.uuid4().hex}"
+    for name, table in tables.items():
+        write_snapshot(table, os.path.join(staged, f"{name}.parquet"))
+    files = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    strict = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    files.rename(hadoop.Path(staged), target, strict)  # fails if another run has made the folder since
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a complete Parquet table at ``path``.
 

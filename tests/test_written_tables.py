@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinedine.operators.updates import drink_list
 from cinedine.plans import guards, integrity, updates, workflows
 from cinedine.sources.catalogue import SCHEMAS, Catalogue
-from cinedine.sources.snapshots import default_folder
+from cinedine.sources.snapshots import default_folder, write_together
 from tests.oracle import data_dir, normalised, spark_rows
 
 
@@ -30,8 +30,8 @@ def base():
     (updates.raise_drink_prices, "menu_entries", ["menu_id", "entry_id", "price"], ["menu_id", "entry_id", "new_price"]),
 ])
 def test_whole_table_is_reported(spark, base, tmp_path, job, table, written, reported):
-    report = job(spark, base, out=str(tmp_path))
-    rows = spark.read.parquet(str(tmp_path / f"{table}.parquet"))
+    report = job(spark, base, out=str(tmp_path / "new"))
+    rows = spark.read.parquet(str(tmp_path / "new" / f"{table}.parquet"))
     if job is updates.raise_drink_prices:
         rows = rows.where("kind = 'drink'")
     same(rows.select(written), report.select(reported))
@@ -60,18 +60,18 @@ def test_screenings_follow_the_decisions(spark, base, tmp_path, job):
 
 
 def test_merged_films_leave_no_reference(spark, base, tmp_path):
-    removed = updates.merge_duplicate_films(spark, base, out=str(tmp_path))
+    removed = updates.merge_duplicate_films(spark, base, out=str(tmp_path / "new"))
     for table in ("films", "roles", "screenings"):
-        rows = spark.read.parquet(str(tmp_path / f"{table}.parquet"))
+        rows = spark.read.parquet(str(tmp_path / "new" / f"{table}.parquet"))
         assert rows.join(removed, "film_id", "left_semi").count() == 0
         assert rows.columns == SCHEMAS[table].fieldNames()
 
 
 def test_cost_raise_continues_the_log(spark, base, tmp_path):
-    raised = updates.raise_costs_logged(spark, base, out=str(tmp_path))
-    log = spark.read.parquet(str(tmp_path / "cost_log.parquet"))
+    raised = updates.raise_costs_logged(spark, base, out=str(tmp_path / "new"))
+    log = spark.read.parquet(str(tmp_path / "new" / "cost_log.parquet"))
     assert log.agg(F.count("*"), F.count_distinct("log_id"), F.max("log_id")).first()[:] == (log.count(),) * 3
-    films = spark.read.parquet(str(tmp_path / "films.parquet"))
+    films = spark.read.parquet(str(tmp_path / "new" / "films.parquet"))
     same(films.join(raised, "film_id", "left_semi").select("film_id", "cost"), raised.select("film_id", "new_cost"))
 
 
@@ -85,8 +85,8 @@ def test_other_side_tables_are_written(spark, base, tmp_path):
 
 
 def test_added_drinks_are_linked_once_per_request(spark, base, tmp_path):
-    report = workflows.add_menu_drinks(spark, base, out=str(tmp_path))
-    links = spark.read.parquet(str(tmp_path / "drink_links.parquet"))
+    report = workflows.add_menu_drinks(spark, base, out=str(tmp_path / "new"))
+    links = spark.read.parquet(str(tmp_path / "new" / "drink_links.parquet"))
     drinks = Catalogue(spark, base).menu_entries.where("kind = 'drink'")
     assert links.count() == drinks.count() + report.where("drink_id is not null").count()
 
@@ -116,3 +116,16 @@ def test_films_get_a_popularity_with_default_and_range(spark, tmp_path):
             updates.add_films(spark.createDataFrame([(*row(5), 3), (*row(6), wrong)], new), out)
     films = spark.read.parquet(str(tmp_path / "films.parquet"))
     assert sorted((r.film_id, r.popularity) for r in films.collect()) == [(1, 0), (2, 0), (3, 5), (4, None)]
+
+
+def test_tables_that_belong_together_appear_together(spark, tmp_path):
+    good = spark.range(3)
+    write_together({"a": good, "b": good}, str(tmp_path / "old"))
+    broken = good.select(F.raise_error(F.lit("stopped")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_together({"a": good, "b": broken}, str(tmp_path / "new"))
+    assert not (tmp_path / "new").exists()
+    assert sorted(os.listdir(tmp_path / "old")) == ["a.parquet", "b.parquet"]
+    assert spark.read.parquet(str(tmp_path / "old" / "b.parquet")).count() == 3
+    with pytest.raises(FileExistsError):
+        write_together({"a": good}, str(tmp_path / "old"))
