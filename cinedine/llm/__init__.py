@@ -2,6 +2,6 @@
 
 Each module is one operator on DataFrames: ``quality``, ``mixing``,
 ``revisits``, ``toxicity``, ``private_data``, ``boilerplate``, ``leaks``,
-``near_copies``, ``articles`` and ``tokens``.  ``jobs`` applies them to the
-tables of a folder.
+``near_copies``, ``shingle_join``, ``articles``, ``tokens``, ``dialogues`` and
+``clusters``.  ``jobs`` applies them to the tables of a folder.
 """
