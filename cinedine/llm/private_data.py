@@ -53,7 +53,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?=(?:[0-9][\x20-]?){12}[0-9])[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": rf"(?<![A-Za-z0-9])(?:{'|'.join(_account(*x) for x in IBAN_COUNTRIES.items())})(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(_account(*x) for x in IBAN_COUNTRIES.items())})(?![A-Za-z0-9])",
 }
 # A local number is no part of a longer one, so longer ones are read whole and
 # then not confirmed; four groups of four digits are a card.
@@ -64,7 +64,7 @@ PATTERNS["local_phone"] = "|".join((
     PATTERNS["iban"],
 ))
 # A long word of letters and digits; the words before it tell whether it opens anything.
-PATTERNS["secret"] = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+"
+PATTERNS["secret"] = r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+"
 
 # A text without this can hold no match, and is not searched.
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
