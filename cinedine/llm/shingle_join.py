@@ -156,15 +156,15 @@ def _frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.nda
     return _bitmap(repeated), _bitmap(repeated.where(level >= least))
 
 
-def _first_shingles(docs: DataFrame, words: int, threshold: Threshold) -> DataFrame:
+def _first_shingles(docs: DataFrame, words: int, threshold: Threshold, filters: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``doc_id, size, node`` of every text, and which of its first shingles other sets have, and where.
 
     Copies within a task have no shingles.
     """
-    filters = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, words))
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, common = filters.value
+        repeated, common = shared.value
         for batch, sets, nodes, new in _read(batches, words):
             sizes = np.array([len(s) for s in sets], np.int64)
             owner = np.repeat(np.arange(len(sets)), sizes)
@@ -188,36 +188,41 @@ def _index(rows: DataFrame) -> DataFrame:
     return entries.join(lists.select("shingle"), "shingle", "left_semi").distinct()
 
 
-def _listed_sets(docs: DataFrame, words: int, index: DataFrame) -> DataFrame:
-    """``node, shingles`` of the sets in the index, and of few others."""
+def _listed_sets(docs: DataFrame, words: int, index: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """``node, size, shingles`` of the sets in the index, and of few others.
+
+    Shingles that no other set has are counted in ``size`` only, as sets can't share them.
+    """
     bit = F.shiftrightunsigned("node", 64 - FILTER_BITS)
-    listed = docs.sparkSession.sparkContext.broadcast(_bitmap(index.select(bit.alias("bit"))))
+    shared = docs.sparkSession.sparkContext.broadcast((_bitmap(index.select(bit.alias("bit"))), repeated))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, repeated = shared.value
         for _, sets, nodes, new in _read(batches, words):
-            wanted = np.flatnonzero(new & _marked(listed.value, nodes.view(np.uint64)))
-            found = [sets[i] for i in wanted]
-            owner = np.repeat(np.arange(len(found)), [len(s) for s in found])
-            lists = _lists(_together(found).view(np.int64), owner, len(found))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[wanted]), lists], names=["node", "shingles"])
+            wanted = np.flatnonzero(new & _marked(listed, nodes.view(np.uint64)))
+            sizes = np.array([len(sets[i]) for i in wanted], np.int64)
+            owner, values = np.repeat(np.arange(len(wanted)), sizes), _together([sets[i] for i in wanted])
+            kept = _marked(repeated, values)
+            lists = _lists(values[kept].view(np.int64), owner[kept], len(wanted))
+            columns = [pa.array(nodes[wanted]), pa.array(sizes), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "shingles"])
 
-    return docs.select("text").mapInArrow(make, "node long, shingles array<long>")
+    return docs.select("text").mapInArrow(make, "node long, size long, shingles array<long>")
 
 
 def _full_sets(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The shingles of some sets, each once."""
-    return sets.join(store_round(nodes), "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    """``node, size, shingles`` of some sets, each once."""
+    firsts = [F.first(c).alias(c) for c in ("size", "shingles")]
+    return sets.join(store_round(nodes), "node", "left_semi").groupBy("node").agg(*firsts)
 
 
 def _overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add to each pair ``a, b`` how many shingles they share, and both sizes."""
     pairs = store_round(pairs)
     full = store_round(_full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets))
-    side = lambda name: full.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    size = lambda name: F.size(f"{name}_shingles").cast("long").alias(f"{name}_size")
-    return pairs.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long").alias("shared"), size("a"), size("b")
-    )
+    side = lambda name: full.toDF(name, f"{name}_size", f"{name}_shingles")
+    shared = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", shared.alias("shared"), "a_size", "b_size")
 
 
 def comparable(size: np.ndarray, place: np.ndarray, root: np.ndarray, threshold: Threshold) -> np.ndarray:
@@ -235,19 +240,21 @@ def comparable(size: np.ndarray, place: np.ndarray, root: np.ndarray, threshold:
     return found[block]
 
 
-def linked_sets(sets: list[np.ndarray], roots: np.ndarray, threshold: Threshold) -> list[tuple[int, int]]:
+def linked_sets(sets: list[np.ndarray], sizes: np.ndarray, roots: np.ndarray, threshold: Threshold) -> list[tuple[int, int]]:
     """Links between some sets, by number, that connect all that can be connected.
 
+    ``sizes`` also count the shingles that only one set has, which may be left out of ``sets``.
+
     What a set shares with all others follows from what the set before it
     shares: only shingles that one of the two lacks are looked up.  A set that
     has little in common with the one before is looked up as a whole.
     """
-    sizes = np.array([len(s) for s in sets])
+    lengths = np.array([len(s) for s in sets])
     values, token = np.unique(_together(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    owner = np.repeat(np.arange(len(sets)), lengths)
     order = np.argsort(token, kind="stable")
     owners, ends = owner[order], np.concatenate([[0], np.cumsum(np.bincount(token, minlength=len(values)))])
-    tokens = np.split(token, np.cumsum(sizes)[:-1])
+    tokens = np.split(token, np.cumsum(lengths)[:-1])
 
     def having(some: np.ndarray) -> np.ndarray:
         places = [owners[ends[t] : ends[t + 1]] for t in some.tolist()]
@@ -278,6 +285,21 @@ def _meetings(index: DataFrame) -> DataFrame:
     return index.join(lists, "shingle").withColumn("meeting", F.explode(meetings)).drop("blocks")
 
 
+def _uncovered(lists: DataFrame) -> DataFrame:
+    """Leave out lists of sets that are all in a larger list too, and all but one of equal lists.
+
+    ``lists`` has ``nodes``, an array.  Returns ``list, node``, with a key for each list.
+    Every list is looked for in the one that holds most, for that of its sets for which this is the least.
+    """
+    lists = lists.groupBy(F.sort_array("nodes").alias("nodes")).agg(F.min(F.struct("shingle", "meeting")).alias("key"))
+    lists = store_round(lists.select(F.struct(F.size("nodes").alias("n"), "key").alias("list"), "nodes"))
+    members = lists.where("list.n > 1").select("list", F.explode("nodes").alias("node"))
+    largest = members.groupBy("node").agg(F.max("list").alias("largest"))
+    covers = members.join(largest, "node").groupBy("list").agg(F.min("largest").alias("cover")).where("list != cover")
+    covered = covers.join(lists, "list").join(lists.toDF("cover", "others"), "cover").where(F.size(F.array_except("nodes", "others")) == 0)
+    return members.join(covered.select("list"), "list", "left_anti")
+
+
 def _links(index: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Links ``a, b`` that connect all sets which links of the threshold connect."""
     # each set with the first set of its lists, which connects most that are linked at all
@@ -299,15 +321,16 @@ def _links(index: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["root", "node"])
-        found = linked_sets([s.view(np.uint64) for s in rows["shingles"]], rows["root"].to_numpy(), threshold)
+        sets = [s.view(np.uint64) for s in rows["shingles"]]
+        found = linked_sets(sets, rows["size"].to_numpy(), rows["root"].to_numpy(), threshold)
         nodes = rows["node"].to_numpy()
         return pd.DataFrame([(nodes[a], nodes[b]) for a, b in found], columns=["a", "b"]).astype("int64")
 
     chosen = F.pandas_udf(choose, "array<long>")(*columns)
-    doubtful = store_round(met.select("shingle", "meeting", F.explode(chosen).alias("node")))
+    doubtful = store_round(_uncovered(met.select("shingle", "meeting", chosen.alias("nodes"))))
     full = store_round(_full_sets(doubtful.select("node").distinct(), sets))
     doubtful = doubtful.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")).join(full, "node")
-    links = doubtful.groupBy("shingle", "meeting").applyInPandas(compare, "a long, b long")
+    links = doubtful.groupBy("list").applyInPandas(compare, "a long, b long")
     return groups.toDF("a", "b").union(links)
 
 
@@ -327,9 +350,10 @@ def similar_text_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     compared once, however many there are.
     """
     threshold = Threshold(percent)
-    rows = store_round(_first_shingles(docs, words, threshold))
+    filters = _frequent_shingles(docs, words)
+    rows = store_round(_first_shingles(docs, words, threshold, filters))
     index = store_round(_index(rows))
-    sets = store_round(_listed_sets(docs, words, index))
+    sets = store_round(_listed_sets(docs, words, index, filters[0]))
     roots = connected_components(_links(index, sets, threshold))
     nodes = rows.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
