@@ -50,9 +50,6 @@ CLEAN_LANDMARKS = 96
 # How sharply the kernel falls with distance.
 SHARPNESS = 4.0
 
-# Clean fragments that the machine is trained against, the most frequent first.
-EXAMPLES = 12_000
-
 # Fragments that a Python worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
@@ -262,10 +259,10 @@ def fit(texts: list[str | None], toxic: list[bool]) -> Model:
     rows = _table_rows(words)
     near = _features(words, rows).max(axis=1)
     broken = [w[:i] + c + w[i:] for w in words for i in range(2, len(w)) for c in "ex"]
-    least = float(np.quantile(margins(broken, rows, near), 0.02))
+    least = float(margins(words + broken, rows, near).min())
     others = [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0])) if w not in set(words)]
     close = [margins(others[i : i + 10_000], rows, near) >= least for i in range(0, len(others), 10_000)]
-    others = [w for w, is_close in zip(others, np.concatenate(close), strict=True) if is_close][:EXAMPLES] or others[:1]
+    others = [w for w, is_close in zip(others, np.concatenate(close), strict=True) if is_close] or others[:1]
 
     centres = words + others[:CLEAN_LANDMARKS]
     rows = _table_rows(centres)
