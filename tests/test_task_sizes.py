@@ -7,10 +7,13 @@ import re
 
 import pytest
 
-from cinedine.operators import common, updates
+from cinedine.operators import common, guards, stats, updates
 from cinedine.sources.catalogue import SCHEMAS
+from cinedine.streaming import jobs
+from tests.catalogue_builder import make_catalogue
 
 DAY = dt.date(2026, 1, 1)
+DAY_TIME = dt.datetime(2026, 1, 1)
 
 
 @pytest.fixture()
@@ -34,3 +37,23 @@ def test_popularity_of_a_much_shown_film_is_counted_by_many_tasks(spark, tables,
     got = updates.refresh_popularity_for(spark.createDataFrame([(1,), (3,)], "film_id long"), screenings, films)
     assert dealt(got, capsys) == {"screening_id"}
     assert sorted(map(tuple, got.collect())) == [(1, 38, 5), (3, 0, 1)]
+
+
+def test_popularity_stream(spark, tables, tmp_path, capsys, monkeypatch):
+    films, screenings = tables
+    rescore, plans = updates.refresh_popularity, []
+
+    def watched(*given):
+        scores = rescore(*given)
+        plans.append(dealt(scores, capsys))
+        return scores
+
+    monkeypatch.setattr(updates, "refresh_popularity", watched)
+    base = make_catalogue(spark, str(tmp_path / "in"), {
+        "films": films.collect(), "screenings": screenings.collect(),
+        "requests": [(1, "screening", DAY_TIME, None, None, ("insert", 99, 1, DAY), None),
+                     (2, "screening", DAY_TIME, None, None, ("delete", 39, None, None), None)],
+    })
+    got = jobs.refresh_popularity_stream(spark, base, str(tmp_path / "out"))
+    assert sorted(map(tuple, got.select("film_id", "screenings").collect())) == [(1, 38), (2, 2)]
+    assert plans == [{"screening_id"}]
