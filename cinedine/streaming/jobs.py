@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cinedine.operators import changes, guards, updates
+from cinedine.operators.common import dealt_by
 from cinedine.operators.workflows import checkout as co
 from cinedine.operators.workflows import registration as rg
 from cinedine.sources.catalogue import Catalogue
@@ -138,28 +139,31 @@ def screenings_per_day_stream(
 ) -> DataFrame:
     """Distinct screenings and films per day while screenings stream in.
 
-    State drops repeated screening ids; each micro-batch stores the
-    (day, film) pairs it sees first and its per-day increments, which add up
-    to the per-day counts.
+    Each micro-batch stores the screenings it sees first and its per-day
+    increments, which add up to the per-day counts.  It is compared only with
+    the stored screenings between its own first and last day.
     """
     out = _prepare(spark, out, "per-day-stream")
-    pairs_root = os.path.join(out, "day_films")
+    shown_root = os.path.join(out, "day_screenings")
     counts_root = os.path.join(out, "day_counts")
-    rows = stream_table(spark, base, "screenings", max_files_per_trigger).dropDuplicates(["screening_id"])
+    rows = stream_table(spark, base, "screenings", max_files_per_trigger)
+    pair = ["screening_date", "film_id"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         dated = batch.where(F.col("screening_date").isNotNull())
-        pairs = dated.select("screening_date", "film_id").distinct()
-        seen = earlier_batches(spark, pairs_root, batch_id)
+        shown = dealt_by(dated, *pair).select(*pair, "screening_id").distinct()
+        seen = earlier_batches(spark, shown_root, batch_id)
         if seen is not None:
-            pairs = pairs.join(seen, ["screening_date", "film_id"], "left_anti")
-        write_batch(pairs, pairs_root, batch_id)
-        fresh = spark.read.parquet(os.path.join(pairs_root, f"batch_id={batch_id}"))
-        increments = (
-            dated.groupBy("screening_date")
-            .agg(F.count(F.lit(1)).alias("screenings"))
-            .join(fresh.groupBy("screening_date").agg(F.count(F.lit(1)).alias("films")), "screening_date", "full")
-        )
+            first, last = dated.agg(F.min("screening_date"), F.max("screening_date")).first()
+            seen = seen.where(F.col("screening_date").between(F.lit(first), F.lit(last)))
+            shown = shown.join(seen, [*pair, "screening_id"], "left_anti")
+        write_batch(shown, shown_root, batch_id)
+        fresh = spark.read.parquet(batch_folder(shown_root, batch_id))
+        films = dealt_by(fresh, *pair).groupBy(*pair).agg(F.count("screening_id").alias("n")).withColumn("film", F.lit(1))
+        if seen is not None:
+            known = seen.select(*pair).distinct().withColumn("known", F.lit(True))
+            films = films.join(known, pair, "left").withColumn("film", F.when(F.col("known").isNull(), 1))
+        increments = films.groupBy("screening_date").agg(F.sum("n").alias("screenings"), F.count("film").alias("films"))
         write_batch(increments, counts_root, batch_id)
 
     run_available(rows.writeStream.foreachBatch(sink), _ck(out), "screenings_per_day_stream")

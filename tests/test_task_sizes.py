@@ -57,3 +57,11 @@ def test_popularity_stream(spark, tables, tmp_path, capsys, monkeypatch):
     got = jobs.refresh_popularity_stream(spark, base, str(tmp_path / "out"))
     assert sorted(map(tuple, got.select("film_id", "screenings").collect())) == [(1, 38), (2, 2)]
     assert plans == [{"screening_id"}]
+
+
+def test_per_day_stream_keeps_no_state_for_every_screening(spark, tables, tmp_path):
+    shown = tables[1].collect()
+    base = make_catalogue(spark, str(tmp_path / "in"), {"screenings": [*shown, *shown]})
+    got = jobs.screenings_per_day_stream(spark, base, str(tmp_path / "out"))
+    assert sorted((r.screenings, r.films) for r in got.collect()) == [(8, 1)] * 3 + [(8, 2)] * 2
+    assert not (tmp_path / "out" / "_checkpoint" / "state").exists()
