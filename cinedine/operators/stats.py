@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from cinedine.functions.expressions import as_exact, exact_age, popularity_tier, tdiv, year_age
 from cinedine.operators.common import (
+    dealt_by,
     food_entries,
     roles_in_catalogue,
     screening_counts,
+    tasks_for,
     unique_roles,
 )
 
@@ -144,12 +146,15 @@ def actor_studio_counts(roles: DataFrame, films: DataFrame) -> DataFrame:
 
 def day_screening_coverage(screenings: DataFrame, films: DataFrame) -> DataFrame:
     """Per screening day: catalogue films screened, catalogue size, full coverage."""
+    tasks = tasks_for(screenings)
     film_days = (
-        screenings.where(F.col("screening_date").isNotNull())
+        dealt_by(screenings, "screening_date", "film_id", tasks=tasks)
+        .where(F.col("screening_date").isNotNull())
         .select("screening_date", "film_id")
         .distinct()
     )
-    catalogue = films.select("film_id").distinct().withColumn("in_catalogue", F.lit(1))
+    # Dealing the films makes the join deal the film days to as many tasks, unless it broadcasts the films.
+    catalogue = dealt_by(films.select("film_id"), "film_id", tasks=tasks).distinct().withColumn("in_catalogue", F.lit(1))
     per_day = (
         film_days.join(catalogue, "film_id", "left")
         .groupBy("screening_date")

@@ -39,6 +39,13 @@ def test_popularity_of_a_much_shown_film_is_counted_by_many_tasks(spark, tables,
     assert sorted(map(tuple, got.collect())) == [(1, 38, 5), (3, 0, 1)]
 
 
+def test_coverage_of_days(tables, capsys):
+    films, screenings = tables
+    got = stats.day_screening_coverage(screenings, films)
+    assert dealt(got, capsys) >= {"screening_date, film_id"}
+    assert sorted(r.films_screened for r in got.collect()) == [1, 1, 1, 2, 2]
+
+
 def test_popularity_stream(spark, tables, tmp_path, capsys, monkeypatch):
     films, screenings = tables
     rescore, plans = updates.refresh_popularity, []
