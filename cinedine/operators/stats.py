@@ -100,7 +100,8 @@ def film_screening_counts(films: DataFrame, screenings: DataFrame) -> DataFrame:
 def screenings_per_day(screenings: DataFrame) -> DataFrame:
     """Distinct screenings and distinct films per non-null screening date."""
     per_film_day = (
-        screenings.where(F.col("screening_date").isNotNull())
+        dealt_by(screenings, "screening_date", "film_id")
+        .where(F.col("screening_date").isNotNull())
         .groupBy("screening_date", "film_id")
         .agg(F.count_distinct("screening_id").alias("n"))
     )

@@ -46,6 +46,16 @@ def test_coverage_of_days(tables, capsys):
     assert sorted(r.films_screened for r in got.collect()) == [1, 1, 1, 2, 2]
 
 
+def test_guarded_days(tables, capsys):
+    screenings = tables[1]
+    got = stats.daily_guard_violations(screenings, max_per_day=7)
+    assert dealt(got, capsys) == {"screening_date, film_id"}
+    assert [(r.screenings, r.kind) for r in got.collect()] == [(8, "over")] * 5
+    counts = guards.day_counts(screenings)
+    assert dealt(counts, capsys) == {"screening_id"}
+    assert [r.day_count for r in counts.collect()] == [8] * 5
+
+
 def test_popularity_stream(spark, tables, tmp_path, capsys, monkeypatch):
     films, screenings = tables
     rescore, plans = updates.refresh_popularity, []
