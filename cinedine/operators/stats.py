@@ -79,7 +79,7 @@ def film_screening_counts(films: DataFrame, screenings: DataFrame) -> DataFrame:
     Counted per (film, date) first, so the per-film step merges small partial
     results; a screening id fixes its date, so the per-day counts add up.
     """
-    per_day = screenings.groupBy("film_id", "screening_date").agg(
+    per_day = dealt_by(screenings, "film_id", "screening_date").groupBy("film_id", "screening_date").agg(
         F.count_distinct("screening_id").alias("n")
     )
     per_film = per_day.groupBy("film_id").agg(

@@ -56,6 +56,12 @@ def test_guarded_days(tables, capsys):
     assert [r.day_count for r in counts.collect()] == [8] * 5
 
 
+def test_screenings_of_films(tables, capsys):
+    got = stats.film_screening_counts(*tables)
+    assert dealt(got, capsys) == {"film_id, screening_date"}
+    assert sorted((r.film_id, r.screenings, r.days) for r in got.collect()) == [(1, 38, 5), (2, 2, 2), (3, 0, 0)]
+
+
 def test_popularity_stream(spark, tables, tmp_path, capsys, monkeypatch):
     films, screenings = tables
     rescore, plans = updates.refresh_popularity, []
