@@ -62,6 +62,12 @@ def test_screenings_of_films(tables, capsys):
     assert sorted((r.film_id, r.screenings, r.days) for r in got.collect()) == [(1, 38, 5), (2, 2, 2), (3, 0, 0)]
 
 
+def test_screenings_per_day(tables, capsys):
+    got = stats.screenings_per_day(tables[1])
+    assert dealt(got, capsys) == {"screening_date, film_id"}
+    assert sorted((r.screenings, r.films) for r in got.collect()) == [(8, 1)] * 3 + [(8, 2)] * 2
+
+
 def test_popularity_stream(spark, tables, tmp_path, capsys, monkeypatch):
     films, screenings = tables
     rescore, plans = updates.refresh_popularity, []
