@@ -25,10 +25,10 @@ def tables(spark, monkeypatch):
     return spark.createDataFrame(films, SCHEMAS["films"]), spark.createDataFrame(shown, SCHEMAS["screenings"])
 
 
-def dealt(df, capsys) -> set[str]:
-    """The keys by which the plan deals rows to four tasks."""
+def dealt(df, capsys, tasks: int = 4) -> set[str]:
+    """The keys by which the plan deals rows to four tasks, or another number of ``tasks``."""
     df.explain()
-    found = re.findall(r"hashpartitioning\(([^)]*), 4\)", capsys.readouterr().out)
+    found = re.findall(rf"hashpartitioning\(([^)]*), {tasks}\)", capsys.readouterr().out)
     return {re.sub(r"#\d+L?", "", keys) for keys in found}
 
 
@@ -39,6 +39,15 @@ def test_popularity_of_a_much_shown_film_is_counted_by_many_tasks(spark, tables,
     assert sorted(map(tuple, got.collect())) == [(1, 38, 5), (3, 0, 1)]
 
 
+def test_popularity_deals_screenings_without_sorting_them(spark, tables, capsys, monkeypatch):
+    films, screenings = tables
+    screenings = screenings.crossJoin(spark.range(6)).drop("id")
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 1)
+    got = updates.refresh_popularity_for(spark.createDataFrame([(2,)], "film_id long"), screenings, films)
+    assert dealt(got, capsys, tasks=200) == {"screening_id"}
+    assert list(map(tuple, got.collect())) == [(2, 2, 1)]
+
+
 def test_coverage_of_days(tables, capsys):
     films, screenings = tables
     got = stats.day_screening_coverage(screenings, films)
