@@ -77,6 +77,13 @@ def test_screenings_per_day(tables, capsys):
     assert sorted((r.screenings, r.films) for r in got.collect()) == [(8, 1)] * 3 + [(8, 2)] * 2
 
 
+def test_screenings_per_day_deals_screenings_without_sorting_them(spark, tables, capsys, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 1)
+    got = stats.screenings_per_day(tables[1].crossJoin(spark.range(6)).drop("id"))
+    assert dealt(got, capsys, tasks=200) == {"screening_date, film_id"}
+    assert sorted((r.screenings, r.films) for r in got.collect()) == [(8, 1)] * 3 + [(8, 2)] * 2
+
+
 def test_popularity_stream(spark, tables, tmp_path, capsys, monkeypatch):
     films, screenings = tables
     rescore, plans = updates.refresh_popularity, []
