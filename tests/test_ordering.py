@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -52,3 +53,21 @@ def test_max_before_equals_window_max(spark):
     w = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("t").over(w))
     assert sorted(got.select("seq", "m").collect()) == sorted(want.select("seq", "m").collect())
+
+
+def test_whole_rows_are_shuffled_once(spark, capsys):
+    rows = spark.createDataFrame([(i, None if i % 3 else "a", "text") for i in range(9)], "seq long, grp string, note string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for got in (
+            running_total(rows, ["grp"], ["seq"], "seq", "total", width=4),
+            max_before(rows, "seq", "seq", "total", width=4, partition_by=["grp"]),
+        ):
+            got.explain("formatted")
+            shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+            assert sum("note" in columns for columns in shuffled) == 1
+            totals = {r.seq: r.total for r in got.collect()}
+            assert [totals[i] for i in (0, 3, 6, 8)] in ([0, 3, 9, 27], [None, 0, 3, 7])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
