@@ -79,17 +79,17 @@ def test_schema_mismatch_fails(spark, tmp_path):
 
 
 def test_registration_snapshots_add_admitted_films(spark, tmp_path):
-    base = data_dir("sf0.01")
-    codes = workflows.register_films(spark, base, str(tmp_path))
+    base, out = data_dir("sf0.01"), tmp_path / "out"
+    codes = workflows.register_films(spark, base, str(out))
     admitted = codes.where("code = 0")
-    films = spark.read.parquet(str(tmp_path / "films.parquet"))
+    films = spark.read.parquet(str(out / "films.parquet"))
     cat = Catalogue(spark, base)
     assert films.count() == cat.films.count() + admitted.count()
     new = films.join(admitted.select("film_id"), "film_id", "left_semi")
     assert new.where("popularity = 0").count() == admitted.count()
-    roles = spark.read.parquet(str(tmp_path / "roles.parquet"))
+    roles = spark.read.parquet(str(out / "roles.parquet"))
     assert roles.count() == cat.roles.count() + admitted.count()
-    studios = spark.read.parquet(str(tmp_path / "studios.parquet"))
+    studios = spark.read.parquet(str(out / "studios.parquet"))
     assert studios.select("studio_id").distinct().count() == studios.count()
 
 
