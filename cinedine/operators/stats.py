@@ -73,18 +73,29 @@ def film_cast_sizes(films: DataFrame, roles: DataFrame, actors: DataFrame) -> Da
     )
 
 
+def _marked_screenings(screenings: DataFrame, *pair: str) -> DataFrame:
+    """Film and date of each row, marked if it is the first of its screening and the first of the ``pair``.
+
+    The pair is film_id and screening_date, in either order.  Copies are told apart
+    by sorting: hash tables of screenings and of pairs take several times that memory.
+    """
+    by_id = Window.partitionBy(*pair).orderBy("screening_id")
+    return dealt_by(screenings, *pair).select(
+        *pair,
+        (~F.col("screening_id").eqNullSafe(F.lag("screening_id").over(by_id))).alias("new_screening"),
+        (F.row_number().over(by_id) == 1).alias("new_pair"),
+    )
+
+
 def film_screening_counts(films: DataFrame, screenings: DataFrame) -> DataFrame:
     """Per film: distinct screenings and days, first and last screening date.
 
-    Counted per (film, date) first, so the per-film step merges small partial
-    results; a screening id fixes its date, so the per-day counts add up.
+    Told apart per (film, date), so a film holding a large share of the rows is
+    spread over many tasks; a screening id fixes its date, so the counts add up.
     """
-    per_day = dealt_by(screenings, "film_id", "screening_date").groupBy("film_id", "screening_date").agg(
-        F.count_distinct("screening_id").alias("n")
-    )
-    per_film = per_day.groupBy("film_id").agg(
-        F.sum("n").alias("screenings"),
-        F.count("screening_date").alias("days"),
+    per_film = _marked_screenings(screenings, "film_id", "screening_date").groupBy("film_id").agg(
+        F.count_if("new_screening").alias("screenings"),
+        F.count_if(F.col("new_pair") & F.col("screening_date").isNotNull()).alias("days"),
         F.min("screening_date").alias("first_date"),
         F.max("screening_date").alias("last_date"),
     )
@@ -99,15 +110,10 @@ def film_screening_counts(films: DataFrame, screenings: DataFrame) -> DataFrame:
 
 def screenings_per_day(screenings: DataFrame) -> DataFrame:
     """Distinct screenings and distinct films per non-null screening date."""
-    per_film_day = (
-        dealt_by(screenings, "screening_date", "film_id")
-        .where(F.col("screening_date").isNotNull())
-        .groupBy("screening_date", "film_id")
-        .agg(F.count_distinct("screening_id").alias("n"))
-    )
-    return per_film_day.groupBy("screening_date").agg(
-        F.sum("n").cast("long").alias("screenings"),
-        F.count(F.lit(1)).cast("long").alias("films"),
+    marked = _marked_screenings(screenings, "screening_date", "film_id")
+    return marked.where(F.col("screening_date").isNotNull()).groupBy("screening_date").agg(
+        F.count_if("new_screening").alias("screenings"),
+        F.count_if("new_pair").alias("films"),
     )
 
 

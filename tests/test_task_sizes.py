@@ -84,6 +84,18 @@ def test_screenings_per_day_deals_screenings_without_sorting_them(spark, tables,
     assert sorted((r.screenings, r.films) for r in got.collect()) == [(8, 1)] * 3 + [(8, 2)] * 2
 
 
+def test_counts_per_day_and_film_keep_no_hash_table_of_screenings(tables, capsys):
+    films, screenings = tables
+    screenings = screenings.unionByName(screenings)
+    per_day, per_film = stats.screenings_per_day(screenings), stats.film_screening_counts(films, screenings)
+    for got, key in ((per_day, "screening_date"), (per_film, "film_id")):
+        got.explain()
+        grouped = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", capsys.readouterr().out)
+        assert {re.sub(r"#\d+L?", "", keys) for keys in grouped} == {key}
+    assert sorted((r.screenings, r.films) for r in per_day.collect()) == [(8, 1)] * 3 + [(8, 2)] * 2
+    assert sorted((r.film_id, r.screenings, r.days) for r in per_film.collect()) == [(1, 38, 5), (2, 2, 2), (3, 0, 0)]
+
+
 def test_popularity_stream(spark, tables, tmp_path, capsys, monkeypatch):
     films, screenings = tables
     rescore, plans = updates.refresh_popularity, []
